@@ -149,3 +149,118 @@ def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
     jdbc.append(stored_rows, url, table, props, column_types="gamename VARCHAR(256), zone VARCHAR(256)")
     stored = jdbc.read_table(spark, url, table, props)
     return stored.where(F.col("day").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result.
+
+GAME_EVENTS_SQL = r"""
+game_fields AS (
+  SELECT line_id, path,
+         string_split(CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END, '|') AS f
+  FROM game_lines),
+game_times AS (
+  SELECT line_id, path, f,
+         CASE WHEN regexp_matches(f[2], '^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日,.*,[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_strptime(regexp_replace(f[2], '^([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日,.*,([0-9]{2}:[0-9]{2}:[0-9]{2})$',
+                                               '\1-\2-\3 \4'), '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM game_fields WHERE len(f) >= 2),
+ev AS (
+  SELECT line_id, path, f[1] AS event_type, ts, f[3] AS ip, f[4] AS "user", CAST(ts AS DATE) AS day,
+         string_split(path, '/')[4] AS game, string_split(path, '/')[5] AS zone
+  FROM game_times WHERE len(f) >= 4 AND ts IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM ev),
+regs AS (SELECT "user", day FROM ev WHERE event_type = '1'),
+logins AS (SELECT DISTINCT "user", day FROM ev WHERE event_type = '2')
+"""
+
+PARSED_GAME_LOG_SQL = "WITH " + GAME_EVENTS_SQL + 'SELECT line_id, path, event_type, ts, ip, "user" FROM ev'
+GAME_TIMES_SQL = "WITH " + GAME_EVENTS_SQL + "SELECT line_id, f[2] AS raw, ts FROM game_times"
+EVENT_NAMES_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT line_id, event_type,
+       CASE event_type WHEN '0' THEN 'admin_login' WHEN '1' THEN 'register' WHEN '2' THEN 'login'
+         WHEN '3' THEN 'logout' WHEN '4' THEN 'level_up' WHEN '5' THEN 'reserved'
+         WHEN '6' THEN 'recycle_equipment' WHEN '7' THEN 'exchange_gold' WHEN '8' THEN 'player_fight'
+         WHEN '9' THEN 'growth_quest' WHEN '10' THEN 'claim_reward' WHEN '11' THEN 'divine_protection'
+         WHEN '12' THEN 'purchase' END AS event_name
+FROM ev
+"""
+EVENTS_ON_MARCH_2_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT line_id, event_type, ts, "user" FROM ev
+WHERE ts >= TIMESTAMP '2026-03-02 00:00:00' AND ts < TIMESTAMP '2026-03-03 00:00:00'
+"""
+REGISTER_AND_LOGIN_EVENTS_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT line_id, event_type, ts, "user" FROM ev WHERE event_type IN ('1', '2')
+"""
+REGISTRATIONS_ON_MARCH_2_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT line_id, event_type, ts, "user" FROM ev
+WHERE event_type = '1' AND ts >= TIMESTAMP '2026-03-02 00:00:00' AND ts < TIMESTAMP '2026-03-03 00:00:00'
+"""
+PREVIOUS_DAY_BOUNDS_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT line_id, ts, day - 1 AS day, CAST(day - 1 AS TIMESTAMP) AS day_start, CAST(day AS TIMESTAMP) AS day_end
+FROM ev
+"""
+EVENTS_BY_DAY_SQL = "WITH " + GAME_EVENTS_SQL + 'SELECT line_id, day, event_type, ts, "user", game, zone FROM ev'
+DAILY_NEW_USERS_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT d.day, count(r.day)::BIGINT AS dnu FROM days d LEFT JOIN regs r ON r.day = d.day GROUP BY d.day
+"""
+DAILY_ACTIVE_USERS_SQL = "WITH " + GAME_EVENTS_SQL + """
+, active AS (SELECT day, count(DISTINCT "user") AS dau FROM ev WHERE event_type IN ('1', '2') GROUP BY day)
+SELECT d.day, coalesce(a.dau, 0)::BIGINT AS dau FROM days d LEFT JOIN active a ON a.day = d.day
+"""
+RETURNING_REGISTRATIONS_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT DATE '2026-03-02' AS day, r."user" FROM regs r
+WHERE r.day = DATE '2026-03-01'
+  AND EXISTS (SELECT 1 FROM logins l WHERE l."user" = r."user" AND l.day = DATE '2026-03-02')
+"""
+
+
+def _retention_sql(lag: int, name: str) -> str:
+    return "WITH " + GAME_EVENTS_SQL + f"""
+, cohorts AS (
+  SELECT r.day + {lag} AS day, count(*) AS cohort, count(l."user") AS retained
+  FROM regs r LEFT JOIN logins l ON l."user" = r."user" AND l.day = r.day + {lag}
+  GROUP BY r.day + {lag})
+SELECT d.day, coalesce(c.cohort, 0)::BIGINT AS cohort, coalesce(c.retained, 0)::BIGINT AS retained,
+       CASE WHEN c.cohort > 0 THEN c.retained / c.cohort END AS {name}
+FROM days d LEFT JOIN cohorts c ON c.day = d.day
+"""
+
+
+DAY_1_RETENTION_SQL = _retention_sql(1, "d1rr")
+DAY_7_RETENTION_SQL = _retention_sql(7, "d7rr")
+KPIS_OF_MARCH_2_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT DATE '2026-03-02' AS day,
+       (SELECT count(*) FROM regs WHERE day = DATE '2026-03-02')::BIGINT AS dnu,
+       (SELECT count(DISTINCT "user") FROM ev WHERE event_type IN ('1', '2') AND day = DATE '2026-03-02')::BIGINT AS dau,
+       (SELECT CASE WHEN count(*) > 0 THEN count(l."user") / count(*) END
+        FROM regs r LEFT JOIN logins l ON l."user" = r."user" AND l.day = DATE '2026-03-02'
+        WHERE r.day = DATE '2026-03-01') AS d1rr
+"""
+KPI_REPORT_SQL = "WITH " + GAME_EVENTS_SQL + """
+, spans AS (
+  SELECT game, zone, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM ev GROUP BY game, zone),
+gregs AS (SELECT game, zone, "user", day FROM ev WHERE event_type = '1'),
+glogins AS (SELECT DISTINCT game, zone, "user", day FROM ev WHERE event_type = '2'),
+active AS (
+  SELECT game, zone, day, count(*) FILTER (WHERE event_type = '1') AS dnu,
+         count(DISTINCT "user") AS dau
+  FROM ev WHERE event_type IN ('1', '2') GROUP BY game, zone, day),
+r1 AS (
+  SELECT r.game, r.zone, r.day + 1 AS day, count(l."user") / count(*) AS d1rr
+  FROM gregs r LEFT JOIN glogins l
+    ON l.game = r.game AND l.zone = r.zone AND l."user" = r."user" AND l.day = r.day + 1
+  GROUP BY r.game, r.zone, r.day + 1),
+r7 AS (
+  SELECT r.game, r.zone, r.day + 7 AS day, count(l."user") / count(*) AS d7rr
+  FROM gregs r LEFT JOIN glogins l
+    ON l.game = r.game AND l.zone = r.zone AND l."user" = r."user" AND l.day = r.day + 7
+  GROUP BY r.game, r.zone, r.day + 7)
+SELECT s.game AS gamename, s.zone, s.day, coalesce(a.dnu, 0)::BIGINT AS dnu, coalesce(a.dau, 0)::BIGINT AS dau,
+       r1.d1rr, r7.d7rr
+FROM spans s
+LEFT JOIN active a ON a.game = s.game AND a.zone = s.zone AND a.day = s.day
+LEFT JOIN r1 ON r1.game = s.game AND r1.zone = s.zone AND r1.day = s.day
+LEFT JOIN r7 ON r7.game = s.game AND r7.zone = s.zone AND r7.day = s.day
+"""

@@ -71,3 +71,58 @@ def top_stations_with_coords(spark: SparkSession, base_dir: str, k: int = 2,
     write_text(top.orderBy("mobile", "rank"), output or scratch_path(spark, "text/top_stations_with_coords"),
                ["mobile", "station", "dwell", "longitude", "latitude", "rank"])
     return top
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result.
+
+STATION_LOG_SQL = r"""
+station_fields AS (SELECT line_id, string_split(value, ',') AS f FROM station_lines),
+station_log AS (
+  SELECT line_id, f[1] AS mobile, try_cast(f[2] AS BIGINT) AS time, f[3] AS station, f[4] AS flag
+  FROM station_fields
+  WHERE len(f) >= 4 AND regexp_matches(f[2], '^[0-9]+$') AND try_cast(f[2] AS BIGINT) IS NOT NULL),
+signed AS (
+  SELECT line_id, mobile, station, CASE WHEN flag = '1' THEN -time ELSE time END AS signed_time
+  FROM station_log),
+dwell AS (SELECT mobile, station, sum(signed_time)::BIGINT AS dwell FROM signed GROUP BY mobile, station),
+site_fields AS (SELECT line_id, string_split(value, ',') AS f FROM station_sites),
+sites AS (
+  SELECT line_id, f[1] AS station, try_cast(f[2] AS DOUBLE) AS longitude, try_cast(f[3] AS DOUBLE) AS latitude
+  FROM site_fields
+  WHERE len(f) >= 3 AND regexp_matches(f[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')
+                    AND regexp_matches(f[3], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')),
+dwell_sites AS (
+  SELECT d.mobile, d.station, d.dwell, s.longitude, s.latitude FROM dwell d JOIN sites s ON d.station = s.station)
+"""
+
+PARSED_STATION_LOG_SQL = "WITH " + STATION_LOG_SQL + "SELECT line_id, mobile, time, station, flag FROM station_log"
+PARSED_STATION_SITES_SQL = "WITH " + STATION_LOG_SQL + "SELECT line_id, station, longitude, latitude FROM sites"
+SIGNED_TIMES_SQL = "WITH " + STATION_LOG_SQL + "SELECT line_id, mobile, station, signed_time FROM signed"
+RAW_DWELL_SQL = "WITH " + STATION_LOG_SQL + "SELECT mobile, station, dwell FROM dwell"
+CLOCK_DWELL_SQL = "WITH " + STATION_LOG_SQL + """
+, clock AS (
+  SELECT mobile, station, flag,
+         CASE WHEN regexp_matches(CAST(time AS VARCHAR), '^[0-9]{14}$')
+              THEN epoch_ms(try_strptime(CAST(time AS VARCHAR), '%Y%m%d%H%M%S')) // 1000 END AS secs
+  FROM station_log)
+SELECT mobile, station, sum(CASE WHEN flag = '1' THEN -secs ELSE secs END)::BIGINT AS dwell
+FROM clock WHERE secs IS NOT NULL GROUP BY mobile, station
+"""
+DWELL_WITH_COORDS_SQL = "WITH " + STATION_LOG_SQL + "SELECT mobile, station, dwell, longitude, latitude FROM dwell_sites"
+TOP_2_STATIONS_SQL = "WITH " + STATION_LOG_SQL + """
+SELECT mobile, station, dwell, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY mobile ORDER BY dwell DESC, station) AS INTEGER) AS rank
+  FROM dwell) WHERE rank <= 2
+"""
+TOP_2_KNOWN_STATIONS_SQL = "WITH " + STATION_LOG_SQL + """
+SELECT mobile, station, dwell, longitude, latitude, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY mobile ORDER BY dwell DESC, station, longitude, latitude)
+                 AS INTEGER) AS rank
+  FROM dwell_sites) WHERE rank <= 2
+"""
+STATION_RANKS_SQL = "WITH " + STATION_LOG_SQL + """
+SELECT mobile, station, dwell,
+       CAST(row_number() OVER (PARTITION BY mobile ORDER BY dwell DESC, station) AS INTEGER) AS rank
+FROM dwell
+"""

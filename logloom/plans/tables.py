@@ -45,3 +45,26 @@ def sort_by_score_age(spark: SparkSession, base_dir: str) -> DataFrame:
     profiles = read_table(spark, base_dir, "profiles", ["id", "name", "score", "age"])
     order = [F.desc_nulls_last("score"), F.asc_nulls_last("age"), F.asc("id")]
     return sort_multi_key(profiles, order, "pos").select("pos", "id", "name", "score", "age")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result.
+
+ACCESS_COUNT_SQL = f"""
+SELECT count(*)::BIGINT AS cnt FROM access_docs
+WHERE access.type = {ACCESS_TYPE} AND access.time BETWEEN {ACCESS_LO} AND {ACCESS_HI}
+"""
+MATCHING_ACCESS_DOCS_SQL = f"""
+SELECT doc_id, access.type AS type, access.time AS time, url FROM access_docs
+WHERE access.type = {ACCESS_TYPE} AND access.time BETWEEN {ACCESS_LO} AND {ACCESS_HI}
+"""
+OLDEST_TWO_ADULTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY age DESC, id) AS INTEGER) AS pos, id, name, age
+FROM (SELECT id, name, age FROM profiles WHERE age >= 20 ORDER BY age DESC, id LIMIT 2) AS top
+"""
+PROFILES_BY_SCORE_AGE_SQL = """
+SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, age ASC NULLS LAST, id)::BIGINT AS pos,
+       id, name, score, age
+FROM profiles
+"""
+PROFILES_IN_ID_RANGE_SQL = "SELECT id, name FROM profiles WHERE id BETWEEN 1 AND 4"

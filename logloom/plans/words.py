@@ -39,3 +39,36 @@ def adjacent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _lines(spark, base_dir, "path", "line_no", "value")
     return pair_rows(rows, ["path"], "line_no", "value").select(
         "path", "line_no", "prev_line_no", "prev_value", "value")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating each job's result.
+
+LINE_TOKENS_SQL = r"""
+line_tokens AS (
+  SELECT line_id, path, line_no,
+         CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
+              ELSE string_split(rtrim(value, ' '), ' ') END AS toks
+  FROM word_lines)
+"""
+
+WORD_COUNT_SQL = "WITH " + LINE_TOKENS_SQL + """
+SELECT word, count(*)::BIGINT AS cnt FROM (SELECT unnest(toks) AS word FROM line_tokens) GROUP BY word
+"""
+
+TOKENS_SQL = "WITH " + LINE_TOKENS_SQL + """
+SELECT line_id, CAST(unnest(generate_series(0, len(toks) - 1)) AS INTEGER) AS pos, unnest(toks) AS word
+FROM line_tokens
+"""
+
+SORTED_WORD_COUNT_SQL = "WITH counts AS (" + WORD_COUNT_SQL + """)
+SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, word)::BIGINT AS pos FROM counts
+"""
+
+ADJACENT_LINES_SQL = """
+SELECT path, line_no, prev_line_no, prev_value, value FROM (
+  SELECT path, line_no, value,
+         lag(line_no) OVER (PARTITION BY path ORDER BY line_no) AS prev_line_no,
+         lag(value) OVER (PARTITION BY path ORDER BY line_no) AS prev_value
+  FROM word_lines) WHERE prev_line_no IS NOT NULL
+"""
