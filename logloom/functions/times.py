@@ -1,8 +1,11 @@
 """Log-time parsing that never depends on the session time zone.
 
-Each parser checks the text's shape with one regular expression, splits out
-the digit groups and builds the instant with ``try_make_timestamp(..., 'UTC')``,
-which rejects impossible dates such as 30 February instead of rolling them over.
+Each parser checks the text's exact shape with one regular expression and
+parses it once with ``try_to_timestamp`` after appending a ``+0000`` offset, so
+the instant is read as UTC whatever the session zone is.  The strict parser
+rejects impossible dates such as 30 February instead of rolling them over.
+Every input is referenced once per branch: Spark does not share work between
+the branches of a conditional, so repeated references would repeat the parse.
 """
 
 from __future__ import annotations
@@ -17,38 +20,25 @@ ISO_SECOND_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 GAME_TIME = r"^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日,.*,[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def _utc_instant(year, month, day, hour, minute, second) -> Column:
-    seconds_ok = second < 60  # make_timestamp would turn second 60 into the next minute
-    stamp = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(seconds_ok, stamp)
+def _utc(text: Column, pattern: str) -> Column:
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
 def compact_time(text: Column) -> Column:
     """``yyyyMMddHHmmss`` in UTC; null unless 14 digits forming a real time."""
-    def part(start: int, length: int) -> Column:
-        return F.substring(text, start, length).try_cast("int")
-    stamp = _utc_instant(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2))
-    return F.when(text.rlike(COMPACT_TIME), stamp)
-
-
-def _digit_groups_instant(text: Column, shape: str) -> Column:
-    groups = F.split(text, "[^0-9]+", -1)
-    # the leading group is empty only if the text starts with a non-digit,
-    # which the shape check already excludes
-    fields = [F.get(groups, i).try_cast("int") for i in range(6)]
-    return F.when(text.rlike(shape), _utc_instant(*fields))
+    return F.when(text.rlike(COMPACT_TIME), _utc(text, "yyyyMMddHHmmss"))
 
 
 def iso_second_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC; null for any other form or an impossible date."""
-    return _digit_groups_instant(text, ISO_SECOND_TIME)
+    return F.when(text.rlike(ISO_SECOND_TIME), _utc(text, "yyyy-MM-dd HH:mm:ss"))
 
 
 def game_time(text: Column) -> Column:
     """``2016年2月1日,星期一,10:01:08`` in UTC; the weekday part is ignored."""
-    # drop the free-text middle part so that only the six digit groups remain
+    # drop the free-text middle part: "2016年2月1日 10:01:08"
     core = F.regexp_replace(text, ",.*,", " ")
-    return F.when(text.rlike(GAME_TIME), _digit_groups_instant(core, r"^[0-9].*[0-9]\z"))
+    return F.when(text.rlike(GAME_TIME), _utc(core, "yyyy年M月d日 HH:mm:ss"))
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -36,13 +36,24 @@ def fields(value: Column, sep: str) -> Column:
     return F.split(value, sep, -1)
 
 
+def bind(df: DataFrame, *cols: Column) -> DataFrame:
+    """Add computed columns that later filters cannot recompute.
+
+    A filter on a computed column is pushed below the projection that computes
+    it, with the expression copied in, so a parse would run twice per row.
+    Columns produced by a one-element ``inline`` generator are attributes to
+    every operator above it, so each expression is evaluated once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
 def _partition(df: DataFrame, valid: Column, keep: list[Column],
                reject_cols: list[str]) -> Parsed:
-    flagged = df.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    flagged = bind(df, F.coalesce(valid, F.lit(False)).alias("_valid"))
     rows = flagged.where(F.col("_valid")).select(*keep)
     rejects = flagged.where(~F.col("_valid")).select(*reject_cols)
     return Parsed(rows, rejects)
@@ -59,8 +70,7 @@ def parse_url_log(lines: DataFrame) -> Parsed:
 
     Lines with fewer than two fields have no URL and are quarantined.
     """
-    f = fields(F.col("value"), TAB)
-    df = lines.withColumn("_f", f)
+    df = bind(lines, fields(F.col("value"), TAB).alias("_f"))
     keep = [
         F.col("line_id"),
         compact_time(field(F.col("_f"), 0)).alias("log_time"),
@@ -79,7 +89,7 @@ def url_field(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- gateway log
 def parse_gateway_log(lines: DataFrame) -> Parsed:
     """Pipe layout: 0 time, 1 client IPv4, 2 host, 3 path, 4 status, 5 bytes, 6 agent."""
-    df = lines.withColumn("_f", fields(F.col("value"), PIPE))
+    df = bind(lines, fields(F.col("value"), PIPE).alias("_f"))
     keep = [
         F.col("line_id"),
         compact_time(field(F.col("_f"), 0)).alias("log_time"),
@@ -92,9 +102,8 @@ def parse_gateway_log(lines: DataFrame) -> Parsed:
 
 def gateway_addresses(lines: DataFrame) -> DataFrame:
     """``line_id, ip`` for every gateway line with an address field; a narrow scan."""
-    f = fields(F.col("value"), PIPE)
-    return (lines.withColumn("_f", f).where(F.size("_f") >= 2)
-            .select("line_id", field(F.col("_f"), 1).alias("ip")))
+    df = bind(lines.select("line_id", "value"), fields(F.col("value"), PIPE).alias("_f"))
+    return df.where(F.size("_f") >= 2).select("line_id", field(F.col("_f"), 1).alias("ip"))
 
 
 # ---------------------------------------------------------------- IP range table
@@ -104,7 +113,7 @@ def parse_ip_rules(lines: DataFrame) -> Parsed:
     Valid lines have 7+ fields and integer bounds with start <= end; the header
     and broken lines are quarantined.
     """
-    df = lines.withColumn("_f", fields(F.col("value"), PIPE)).select(
+    df = bind(lines, fields(F.col("value"), PIPE).alias("_f")).select(
         "line_id", "value", "_f",
         field(F.col("_f"), 2).try_cast("bigint").alias("start_num"),
         field(F.col("_f"), 3).try_cast("bigint").alias("end_num"),
@@ -126,7 +135,7 @@ def parse_station_log(lines: DataFrame) -> Parsed:
 
     Fields are kept untrimmed; the time is the written number as a ``bigint``.
     """
-    df = lines.withColumn("_f", fields(F.col("value"), COMMA)).select(
+    df = bind(lines, fields(F.col("value"), COMMA).alias("_f")).select(
         "line_id", "value", "_f", field(F.col("_f"), 1).alias("_t"))
     time_num = F.col("_t").try_cast("bigint")
     valid = (F.size("_f") >= 4) & F.col("_t").rlike(ASCII_DIGITS) & time_num.isNotNull()
@@ -142,7 +151,7 @@ def parse_station_log(lines: DataFrame) -> Parsed:
 
 def parse_station_info(lines: DataFrame) -> Parsed:
     """Comma layout: 0 station, 1 longitude, 2 latitude (decimal numbers)."""
-    df = lines.withColumn("_f", fields(F.col("value"), COMMA)).select(
+    df = bind(lines, fields(F.col("value"), COMMA).alias("_f")).select(
         "line_id", "value", "_f",
         field(F.col("_f"), 1).alias("_lon"), field(F.col("_f"), 2).alias("_lat"))
     valid = (F.size("_f") >= 3) & F.col("_lon").rlike(DECIMAL_NUMBER) & F.col("_lat").rlike(DECIMAL_NUMBER)
@@ -157,7 +166,7 @@ def parse_station_info(lines: DataFrame) -> Parsed:
 
 # ---------------------------------------------------------------- game log
 def game_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", fields(strip_bom(F.col("value")), PIPE))
+    return bind(lines, fields(strip_bom(F.col("value")), PIPE).alias("_f"))
 
 
 def parse_game_log(lines: DataFrame) -> Parsed:
@@ -166,7 +175,7 @@ def parse_game_log(lines: DataFrame) -> Parsed:
     A leading byte-order mark is dropped on every line.  Valid lines have 4+
     fields and a real time; codes and user names are kept exactly as written.
     """
-    df = game_fields(lines).withColumn("_ts", game_time(field(F.col("_f"), 1)))
+    df = bind(game_fields(lines), game_time(field(F.col("_f"), 1)).alias("_ts"))
     keep = [
         F.col("line_id"), F.col("path"),
         field(F.col("_f"), 0).alias("event_type"),
@@ -187,8 +196,8 @@ def game_log_times(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- item-use records
 def item_fields(records: DataFrame) -> DataFrame:
     """Decode record bytes and split them on tabs into ``_f``."""
-    line = decode_utf8(F.col("value"))
-    return records.withColumn("line", line).withColumn("_f", fields(F.col("line"), TAB))
+    decoded = bind(records, decode_utf8(F.col("value")).alias("line"))
+    return bind(decoded, fields(F.col("line"), TAB).alias("_f"))
 
 
 def parse_item_log(records: DataFrame) -> Parsed:
@@ -198,7 +207,7 @@ def parse_item_log(records: DataFrame) -> Parsed:
     Short records and bad or empty times are quarantined with partition, offset
     and the decoded line.
     """
-    df = item_fields(records).withColumn("_ts", iso_second_time(field(F.col("_f"), 12)))
+    df = bind(item_fields(records), iso_second_time(field(F.col("_f"), 12)).alias("_ts"))
     keep = [
         F.col("partition"), F.col("offset"),
         field(F.col("_f"), 3).alias("event_type"),
