@@ -254,3 +254,19 @@ def test_access_document_count(spark):
     rows.append(("null-access", None, "ip", "u"))
     docs = spark.createDataFrame(rows, "doc_id string, access struct<type:int,time:bigint>, client_ip string, url string")
     assert documents.count_matching(docs, 1, 1463998396, 1463998398).first().cnt == 3
+
+
+def test_composite_keys_keep_fields_in_place(spark):
+    from logloom.functions.text import composite_key, prefix_key
+
+    df = spark.createDataFrame([("m1", "s1", 5), (None, "s2", 7)], "a string, b string, n long")
+    keys = [r[0] for r in df.select(composite_key(F.col("a"), F.col("b"), F.col("n"))).collect()]
+    assert keys == ["m1_s1_5", "_s2_7"]
+    assert df.select(prefix_key(F.lit("abcdefghijklmn"), 10, F.col("b"))).first()[0] == "abcdefghij_s1"
+
+
+def test_hosts_from_a_table_filter_exactly(spark):
+    urls = spark.createDataFrame([("http://a.com/x",), ("http://A.com/y",), ("http://b.com/z",)], "url string")
+    hosts = spark.createDataFrame([("a.com",), ("c.com",)], "host string")
+    top = weblogs.top_urls_per_host(urls, 3, hosts=hosts).collect()
+    assert [(r.host, r.url) for r in top] == [("a.com", "http://a.com/x")]

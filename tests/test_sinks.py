@@ -59,3 +59,36 @@ def test_jdbc_bounds_filter_rows(spark):
     got = read_jdbc_range(spark, url, "ta", "id", 1, 4, 2, PROPS)
     assert got.rdd.getNumPartitions() == 2
     assert sorted(r.id for r in got.collect()) == [1, 2, 3, 4]
+
+
+class _FileWriter:
+    """Appends rows to one file per partition, standing in for a store client."""
+
+    def __init__(self, folder):
+        self.path = os.path.join(folder, uuid.uuid4().hex)
+        self.handle = open(self.path, "w")
+
+    def write(self, row):
+        self.handle.write(f"{row.k}={row.v}\n")
+
+    def close(self):
+        self.handle.close()
+
+
+def test_write_partitions_opens_one_writer_per_partition(spark, scratch):
+    from logloom.sinks.partitions import write_partitions
+
+    df = spark.range(0, 100, numPartitions=4).selectExpr("cast(id as string) as k", "id * 2 as v")
+    write_partitions(df, lambda: _FileWriter(scratch))
+    files = os.listdir(scratch)
+    lines = [line.strip() for f in files for line in open(os.path.join(scratch, f))]
+    assert len(files) == 4
+    assert sorted(lines) == sorted(f"{i}={2 * i}" for i in range(100))
+
+
+def test_preview_prints_the_head(spark, capsys):
+    from logloom.sinks.console import preview
+
+    preview(spark.range(0, 1000).withColumnRenamed("id", "n"), 3)
+    out = capsys.readouterr().out
+    assert "only showing top 3 rows" in out or out.count("|") >= 3 * 2
