@@ -88,8 +88,12 @@ def with_game_zone(df: DataFrame) -> DataFrame:
 
 
 def write_by_day(events: DataFrame, path: str) -> None:
-    """Write events partitioned by day; rewriting replaces only the days present."""
-    (events.repartition("day").write.mode("overwrite")
+    """Write events partitioned by day; rewriting replaces only the days present.
+
+    A range partitioning on (day, line id) gives each task a contiguous run of
+    one or two days, so a day is spread over several files of similar size.
+    """
+    (events.repartitionByRange("day", "line_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 

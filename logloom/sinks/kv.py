@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 class KeyValueStore(Protocol):
@@ -43,9 +43,11 @@ class KeyedParquetStore:
             if self.schema is None:
                 raise
             return spark.createDataFrame([], self.schema)
-        latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        rows = versions.withColumn("_v", F.row_number().over(latest)).where(F.col("_v") == 1)
-        return rows.drop("_v", "batch_id")
+        # the latest version of each key; max_by combines inside map tasks first
+        values = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
+        latest = versions.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_latest"))
+        return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
 class AppendOnceStore:

@@ -26,11 +26,18 @@ def write_text(df: DataFrame, path: str, columns: Sequence[str] | None = None,
     as_delimited(df, columns or df.columns, sep).write.mode(mode).text(path)
 
 
-def write_by_key(df: DataFrame, key: str, path: str, fmt: str = "parquet",
-                 mode: str = "errorifexists") -> None:
-    """Write each key's rows to its own ``key=<value>`` folder.
+def clustered_by(df: DataFrame, key: str) -> DataFrame:
+    """Range-partition rows on the key plus a hash of the whole row.
 
-    Rows are first clustered by the key, so each folder gets its files from a
-    single task and no folder holds another key's rows.
+    Each task then holds a contiguous run of keys, so a key's rows land in few
+    files; a key too large for one task is split over several, because the
+    hash orders rows inside it.
     """
-    df.repartition(key).write.mode(mode).partitionBy(key).format(fmt).save(path)
+    return df.repartitionByRange(F.col(key), F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
+def write_by_key(df: DataFrame, key: str, path: str, fmt: str = "parquet",
+                 mode: str = "errorifexists") -> None:
+    """Write each key's rows to its own ``key=<value>`` folder; no folder holds
+    another key's rows."""
+    clustered_by(df, key).write.mode(mode).partitionBy(key).format(fmt).save(path)
