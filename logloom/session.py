@@ -67,12 +67,18 @@ def work_dir(spark: SparkSession) -> str:
     found = _configured_dir(spark)
     if found:
         return found
-    master = spark.sparkContext.master or ""
+    try:
+        master = spark.sparkContext.master or ""
+    except Exception:
+        master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
     folder = tempfile.mkdtemp(prefix="logloom-")
-    spark.sparkContext.setCheckpointDir(folder)
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except Exception:
+        return folder
     return _configured_dir(spark) or folder
 
 
