@@ -11,9 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logloom.functions.codes import event_name
-from logloom.functions.times import utc_date, utc_day_start
 from logloom.operators import filters, kpi
+from logloom.operators.enrich import with_day_bounds, with_event_name
 from logloom.plans.common import LOCAL_DB_URL, lines, quarantine
 from logloom.session import scratch_path
 from logloom.sinks import jdbc
@@ -46,7 +45,7 @@ def game_log_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def game_event_names(spark: SparkSession, base_dir: str) -> DataFrame:
     ev = layouts.parse_game_log(_raw(spark, base_dir)).rows
-    return ev.select("line_id", "event_type", event_name(F.col("event_type")).alias("event_name"))
+    return with_event_name(ev).select("line_id", "event_type", "event_name")
 
 
 def _events(spark, base_dir):
@@ -73,11 +72,8 @@ def game_events_of_type_in_range(spark: SparkSession, base_dir: str, code: str =
 
 def event_day_bounds(spark: SparkSession, base_dir: str, n: int = -1) -> DataFrame:
     """Reporting day (UTC date shifted by n days) with its [start, end) bounds."""
-    ev = _events(spark, base_dir)
-    day = F.date_add(utc_date(F.col("ts")), n)
-    return (ev.select("line_id", "ts", day.alias("day"))
-            .withColumn("day_start", utc_day_start(F.col("day")))
-            .withColumn("day_end", utc_day_start(F.date_add("day", 1))))
+    ev = _events(spark, base_dir).select("line_id", "ts")
+    return with_day_bounds(ev, "ts", n).select("line_id", "ts", "day", "day_start", "day_end")
 
 
 def with_game_zone(df: DataFrame) -> DataFrame:

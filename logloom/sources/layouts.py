@@ -227,3 +227,51 @@ def item_event_times(records: DataFrame) -> DataFrame:
     ts = iso_second_time(raw)
     return df.select("partition", "offset", raw.alias("raw"), ts.alias("ts"),
                      F.unix_millis(ts).alias("epoch_ms"))
+
+
+# ---------------------------------------------------------------- by name
+PARSERS = {
+    "url_log": parse_url_log,
+    "gateway_log": parse_gateway_log,
+    "ip_rules": parse_ip_rules,
+    "station_log": parse_station_log,
+    "station_info": parse_station_info,
+    "game_log": parse_game_log,
+    "item_log": parse_item_log,
+}
+
+QUARANTINE = "quarantine"
+DROP = "drop"
+FAIL = "fail"
+NULLS = "null"
+
+
+class MalformedInputError(ValueError):
+    """Raised by ``on_error="fail"`` when some input lines do not parse."""
+
+
+def parse_delimited(lines: DataFrame, layout: str, on_error: str = QUARANTINE):
+    """Parse ``lines`` with the named layout.
+
+    ``on_error`` decides what happens to lines that do not parse:
+    ``quarantine`` returns :class:`Parsed` (rows and rejected lines),
+    ``drop`` returns only the valid rows, ``fail`` raises
+    :class:`MalformedInputError` if any line is rejected (one extra pass over the
+    input), and ``null`` keeps a row for every line, with null typed fields for
+    rejected ones.
+    """
+    parsed = PARSERS[layout](lines)
+    if on_error == QUARANTINE:
+        return parsed
+    if on_error == DROP:
+        return parsed.rows
+    if on_error == FAIL:
+        bad = parsed.rejects.limit(5).collect()
+        if bad:
+            raise MalformedInputError(f"{layout}: lines that do not parse, for example {bad}")
+        return parsed.rows
+    if on_error == NULLS:
+        ids = [c for c in parsed.rejects.columns if c in parsed.rows.columns]
+        blanks = parsed.rejects.select(*ids)
+        return parsed.rows.unionByName(blanks, allowMissingColumns=True)
+    raise ValueError(f"on_error must be one of {QUARANTINE}, {DROP}, {FAIL}, {NULLS}")

@@ -270,3 +270,26 @@ def test_hosts_from_a_table_filter_exactly(spark):
     hosts = spark.createDataFrame([("a.com",), ("c.com",)], "host string")
     top = weblogs.top_urls_per_host(urls, 3, hosts=hosts).collect()
     assert [(r.host, r.url) for r in top] == [("a.com", "http://a.com/x")]
+
+
+def test_parse_by_layout_name_and_error_modes(spark):
+    from logloom.sources.layouts import MalformedInputError, parse_delimited
+
+    lines = spark.createDataFrame([(1, "20260301000000|1.2.3.4"), (2, "no-address")], "line_id long, value string")
+    assert parse_delimited(lines, "gateway_log", "drop").count() == 1
+    assert parse_delimited(lines, "gateway_log").rejects.count() == 1
+    nulls = sorted(parse_delimited(lines, "gateway_log", "null").collect(), key=lambda r: r.line_id)
+    assert [(r.line_id, r.ip) for r in nulls] == [(1, "1.2.3.4"), (2, None)]
+    with pytest.raises(MalformedInputError):
+        parse_delimited(lines, "gateway_log", "fail")
+
+
+def test_enrichments(spark):
+    from logloom.operators.enrich import decode_payloads, with_day_bounds, with_event_name, with_event_time
+
+    df = spark.createDataFrame([("11", "2026-03-01 10:00:00", bytearray(b"ok\xff"), b"k")],
+                               "event_type string, t string, value binary, key binary")
+    row = with_event_name(with_day_bounds(with_event_time(df, "t"), "ts", -1)).transform(decode_payloads).first()
+    assert row.epoch_ms == 1772359200000 and row.day == dt.date(2026, 2, 28)
+    assert row.day_start == dt.datetime(2026, 2, 28) and row.day_end == dt.datetime(2026, 3, 1)
+    assert row.event_name == "divine_protection" and row.line == "ok�" and "key" not in row.asDict()

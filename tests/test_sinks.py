@@ -92,3 +92,31 @@ def test_preview_prints_the_head(spark, capsys):
     preview(spark.range(0, 1000).withColumnRenamed("id", "n"), 3)
     out = capsys.readouterr().out
     assert "only showing top 3 rows" in out or out.count("|") >= 3 * 2
+
+
+def test_jdbc_keyed_store_upserts_and_survives_replay(spark):
+    url = _db()
+    store = jdbc.JdbcKeyedStore(url, "counts", ["window_end", "word"], PROPS, "word VARCHAR(100)")
+    t = dt.datetime(2026, 3, 1, 10, 0, 5)
+    store.upsert(spark.createDataFrame([(t, "a", 1), (t, "b", 2)], "window_end timestamp, word string, cnt long"), 0)
+    second = spark.createDataFrame([(t, "a", 4), (t, "c", 1)], "window_end timestamp, word string, cnt long")
+    store.upsert(second, 1)
+    store.upsert(second, 1)  # replayed after a failure
+    assert sorted((r.word, r.cnt) for r in store.read(spark).collect()) == [("a", 4), ("b", 2), ("c", 1)]
+
+
+def test_streamed_window_counts_into_a_database(spark, data_root, scratch):
+    from compare import diff, rows_of_spark
+    from logloom.sources.files import parquet_stream
+    from logloom.sources.tables import read_table
+    from logloom.streaming.runner import run_available, skip_empty
+    from logloom.streaming.wordcount import windowed_word_count
+    from replay import write_in_chunks
+
+    lines = read_table(spark, os.path.join(data_root, "sf0.001"), "word_lines", ["value", "arrival_ts"])
+    write_in_chunks(lines, f"{scratch}/inbox", 3)
+    stream = parquet_stream(spark, f"{scratch}/inbox", lines.schema, files_per_batch=1)
+    store = jdbc.JdbcKeyedStore(_db(), "window_counts", ["window_end", "word"], PROPS, "word VARCHAR(4000)")
+    run_available(windowed_word_count(stream, 5), skip_empty(store.upsert), f"{scratch}/ckpt")
+    expected = windowed_word_count(lines, 5, watermark=None)
+    assert not diff(rows_of_spark(store.read(spark)), rows_of_spark(expected))
