@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.operators import words as ops
-from logloom.operators.ranking import adjacent_pairs as pair_rows
-from logloom.plans.common import materialize
+from logloom.operators.ranking import adjacent_pairs as pair_rows, top_k_per_group
 from logloom.session import scratch_path
 from logloom.sinks.text import write_text
 from logloom.sources.tables import read_table
@@ -27,13 +26,22 @@ def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count_to_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Counts sorted by count (then word), written as ``word,cnt`` lines in that
     order to a new folder; fails if the folder exists."""
-    ranked = materialize(spark, ops.word_count_sorted(_lines(spark, base_dir, "value")),
-                         "word_count_to_files")
+    # positions come from checkpointed sorted counts, so the text and the
+    # returned rows share one computation of the counts
+    ranked = ops.word_count_sorted(_lines(spark, base_dir, "value"))
     out = output or scratch_path(spark, "text/word_count_to_files")
     write_text(ranked.orderBy("pos"), out, ["word", "cnt"])
     return ranked
 
 
+def top_words_per_file(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Each file's k most frequent words (ties by word), from ``word_lines``."""
+    counts = ops.words(_lines(spark, base_dir, "path", "value"), keep=("path",)) \
+        .groupBy("path", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    return top_k_per_group(counts, ["path"], [F.desc("cnt"), F.asc("word")], k) \
+        .select("path", "word", "cnt", "rank")
+
+
 def adjacent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each line with the line before it in the same file."""
     rows = _lines(spark, base_dir, "path", "line_no", "value")
@@ -72,3 +80,10 @@ SELECT path, line_no, prev_line_no, prev_value, value FROM (
          lag(value) OVER (PARTITION BY path ORDER BY line_no) AS prev_value
   FROM word_lines) WHERE prev_line_no IS NOT NULL
 """
+TOP_WORDS_PER_FILE_SQL = "WITH " + LINE_TOKENS_SQL + """
+, counts AS (SELECT path, word, count(*)::BIGINT AS cnt FROM (SELECT path, unnest(toks) AS word FROM line_tokens)
+             GROUP BY path, word)
+SELECT path, word, cnt, rank FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY path ORDER BY cnt DESC, word) AS INTEGER) AS rank FROM counts)
+WHERE rank <= 3
+"""
