@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.operators import filters, kpi
 from logloom.operators.enrich import with_day_bounds, with_event_name
-from logloom.plans.common import LOCAL_DB_URL, lines, quarantine
+from logloom.plans.common import LOCAL_DB_URL, lines, materialize, quarantine
 from logloom.session import scratch_path
 from logloom.sinks import jdbc
 from logloom.sources import layouts
@@ -141,7 +141,9 @@ def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
     ev = with_game_zone(game_events(spark, base_dir))
     report = kpi.kpi_report(ev, ["game", "zone"]).withColumnRenamed("game", "gamename")
     props = properties or jdbc.jdbc_properties(jdbc.DERBY_DRIVER)
-    stored_rows = report.select("gamename", "zone", "day", "dnu", "dau", "d1rr", "d7rr")
+    # computed once: its day range decides which stored rows it replaces
+    stored_rows = materialize(spark, report.select("gamename", "zone", "day", "dnu", "dau", "d1rr", "d7rr"),
+                              "game_kpi_report")
     bounds = stored_rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if jdbc.table_exists(spark, url, table, props) and bounds["lo"] is not None:
         jdbc.execute(spark, url, f'DELETE FROM {table} WHERE "day" >= ? AND "day" <= ?',

@@ -11,10 +11,18 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 def skip_empty(write: BatchWriter) -> BatchWriter:
-    """Wrap a batch writer so that empty micro-batches write nothing."""
+    """Wrap a batch writer so that empty micro-batches write nothing.
+
+    The batch is persisted for the emptiness check and the write, so the
+    micro-batch is computed once; lost blocks are recomputed from the source.
+    """
     def wrapped(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            write(batch, batch_id)
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                write(batch, batch_id)
+        finally:
+            batch.unpersist()
     return wrapped
 
 
