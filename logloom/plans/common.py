@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.session import scratch_path
+from logloom.session import scratch_path, work_dir
 from logloom.sources.tables import read_table, table_path
 
 # embedded, in-process database used when no server URL is given
@@ -34,5 +34,16 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for a reduced intermediate (a rollup) that several branches of a job
+    read, so that the raw input is scanned and parsed once; the files survive
+    lost executors.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_schema(spark: SparkSession, base_dir: str, table: str):
     return spark.read.parquet(table_path(base_dir, table)).schema

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.operators import filters, kpi
 from logloom.operators.enrich import with_day_bounds, with_event_name
-from logloom.plans.common import LOCAL_DB_URL, lines, materialize, quarantine
+from logloom.plans.common import LOCAL_DB_URL, lines, materialize, quarantine, stable
 from logloom.session import scratch_path
 from logloom.sinks import jdbc
 from logloom.sources import layouts
@@ -103,12 +103,20 @@ def game_log_by_day(spark: SparkSession, base_dir: str, output: str | None = Non
             .select("line_id", "day", "event_type", "ts", "user", "game", "zone"))
 
 
+def activity(spark: SparkSession, base_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    """The checkpointed rollup (one row per group, day and user) every KPI reads."""
+    events = game_events(spark, base_dir)
+    if by:
+        events = with_game_zone(events)
+    return stable(kpi.activity_rollup(events, by))
+
+
 def daily_new_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.daily_new_users(game_events(spark, base_dir))
+    return kpi.daily_new_users(activity(spark, base_dir))
 
 
 def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.daily_active_users(game_events(spark, base_dir))
+    return kpi.daily_active_users(activity(spark, base_dir))
 
 
 def approx_daily_active_users(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -120,15 +128,18 @@ def retained_users(spark: SparkSession, base_dir: str, day: datetime.date = DEFA
 
 
 def day1_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.day_n_retention(game_events(spark, base_dir), 1, "d1rr")
+    return kpi.day_n_retention(activity(spark, base_dir), 1, "d1rr")
 
 
 def day7_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kpi.day_n_retention(game_events(spark, base_dir), 7, "d7rr")
+    return kpi.day_n_retention(activity(spark, base_dir), 7, "d7rr")
 
 
 def game_day_kpis(spark: SparkSession, base_dir: str, day: datetime.date = DEFAULT_DAY) -> DataFrame:
-    return kpi.day_kpis(game_events(spark, base_dir), day)
+    """One day's KPIs; the whole log is read, since late lines sit in other days' files."""
+    d = F.lit(day).cast("date")
+    near = game_events(spark, base_dir).where((F.col("day") >= F.date_sub(d, 1)) & (F.col("day") <= d))
+    return kpi.day_kpis(stable(kpi.activity_rollup(near)), day)
 
 
 def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
@@ -138,8 +149,8 @@ def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
     The rows of every reported day are replaced, so rerunning a day does not
     duplicate it.
     """
-    ev = with_game_zone(game_events(spark, base_dir))
-    report = kpi.kpi_report(ev, ["game", "zone"]).withColumnRenamed("game", "gamename")
+    report = kpi.kpi_report(activity(spark, base_dir, ["game", "zone"]), ["game", "zone"]) \
+        .withColumnRenamed("game", "gamename")
     props = properties or jdbc.jdbc_properties(jdbc.DERBY_DRIVER)
     # computed once: its day range decides which stored rows it replaces
     stored_rows = materialize(spark, report.select("gamename", "zone", "day", "dnu", "dau", "d1rr", "d7rr"),

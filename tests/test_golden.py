@@ -180,15 +180,16 @@ def test_bom_line_parses(spark):
 
 def test_daily_kpis(spark):
     ev = _game_events(spark)
-    dnu = {r.day.day: r.dnu for r in kpi.daily_new_users(ev).collect()}
-    dau = {r.day.day: r.dau for r in kpi.daily_active_users(ev).collect()}
-    d1 = {r.day.day: (r.retained, r.cohort, r.d1rr) for r in kpi.day_n_retention(ev, 1, "d1rr").collect()}
-    d1u = {r.day.day: (r.retained, r.cohort) for r in kpi.day_n_retention(ev, 1, "d1rr", True).collect()}
+    rollup = kpi.activity_rollup(ev)
+    dnu = {r.day.day: r.dnu for r in kpi.daily_new_users(rollup).collect()}
+    dau = {r.day.day: r.dau for r in kpi.daily_active_users(rollup).collect()}
+    d1 = {r.day.day: (r.retained, r.cohort, r.d1rr) for r in kpi.day_n_retention(rollup, 1, "d1rr").collect()}
+    d1u = {r.day.day: (r.retained, r.cohort) for r in kpi.day_n_retention(rollup, 1, "d1rr", True).collect()}
     assert dnu == {1: 4, 2: 1, 3: 0}
     assert dau == {1: 3, 2: 2, 3: 1}
     assert d1 == {1: (0, 0, None), 2: (2, 4, 0.5), 3: (0, 1, 0.0)}
     assert d1u == {1: (0, 0), 2: (1, 3), 3: (0, 1)}
-    one = kpi.day_kpis(ev, dt.date(2016, 2, 2)).first()
+    one = kpi.day_kpis(rollup, dt.date(2016, 2, 2)).first()
     assert (one.dnu, one.dau, one.d1rr) == (1, 2, 0.5)
     users = sorted(r.user for r in kpi.retained_users(ev, dt.date(2016, 2, 2)).collect())
     assert users == ["u1", "u1"]
