@@ -120,3 +120,35 @@ def test_streamed_window_counts_into_a_database(spark, data_root, scratch):
     run_available(windowed_word_count(stream, 5), skip_empty(store.upsert), f"{scratch}/ckpt")
     expected = windowed_word_count(lines, 5, watermark=None)
     assert not diff(rows_of_spark(store.read(spark)), rows_of_spark(expected))
+
+
+def test_rewriting_a_day_replaces_only_that_day(spark, scratch):
+    from logloom.plans.game import write_by_day
+
+    out = f"{scratch}/by_day"
+    first = spark.createDataFrame([(1, dt.date(2026, 3, 1), "a"), (2, dt.date(2026, 3, 2), "b")],
+                                  "line_id long, day date, user string")
+    write_by_day(first, out)
+    write_by_day(spark.createDataFrame([(3, dt.date(2026, 3, 2), "c")], "line_id long, day date, user string"), out)
+    rows = sorted((r.line_id, str(r.day)) for r in spark.read.parquet(out).collect())
+    assert rows == [(1, "2026-03-01"), (3, "2026-03-02")]
+
+
+def test_word_count_text_in_position_order(spark, data_root, scratch):
+    from logloom.plans import words
+
+    out = f"{scratch}/counts"
+    ranked = words.word_count_to_files(spark, os.path.join(data_root, "sf0.001"), output=out)
+    expected = [f"{r.word},{r.cnt}" for r in sorted(ranked.collect(), key=lambda r: r.pos)]
+    written = [line for part in sorted(os.listdir(out)) if part.startswith("part-")
+               for line in open(os.path.join(out, part), encoding="utf-8").read().split("\n")[:-1]]
+    assert written == expected
+
+
+def test_top_urls_text_holds_the_rows(spark, data_root, scratch):
+    from logloom.plans import weblogs
+
+    out = f"{scratch}/top"
+    top = weblogs.top_urls_per_host(spark, os.path.join(data_root, "sf0.01"), output=out)
+    expected = sorted(f"{r.host},{r.url},{r.hits},{r['rank']}" for r in top.collect())
+    assert sorted(r.value for r in spark.read.text(out).collect()) == expected
