@@ -3,8 +3,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from logloom.functions.times import compact_time, utc_date
 from logloom.operators import stations as ops
 from logloom.plans.common import lines, materialize, quarantine
 from logloom.session import scratch_path
@@ -52,6 +53,19 @@ def rank_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.rank_stations(ops.station_dwell(_log(spark, base_dir)))
 
 
+def station_footfall(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enter events and distinct entering subscribers per station and UTC day.
+
+    Days come from the log time read as ``yyyyMMddHHmmss`` UTC; rows whose time
+    is not a real time are left out.
+    """
+    log = _log(spark, base_dir).where(F.col("flag") == ops.ENTER_FLAG)
+    dated = log.withColumn("day", utc_date(compact_time(F.col("time").cast("string")))) \
+        .where(F.col("day").isNotNull())
+    return dated.groupBy("station", "day").agg(F.count(F.lit(1)).alias("entries"),
+                                               F.count_distinct("mobile").alias("mobiles"))
+
+
 def top_stations_per_mobile(spark: SparkSession, base_dir: str, k: int = 2,
                             output: str | None = None) -> DataFrame:
     """Each subscriber's k longest stays, also written as text lines."""
@@ -126,3 +140,12 @@ SELECT mobile, station, dwell,
        CAST(row_number() OVER (PARTITION BY mobile ORDER BY dwell DESC, station) AS INTEGER) AS rank
 FROM dwell
 """
+STATION_FOOTFALL_SQL = "WITH " + STATION_LOG_SQL + """
+, entries AS (
+  SELECT station, mobile,
+         CASE WHEN regexp_matches(CAST(time AS VARCHAR), '^[0-9]{14}$')
+              THEN CAST(try_strptime(CAST(time AS VARCHAR), '%Y%m%d%H%M%S') AS DATE) END AS day
+  FROM station_log WHERE flag = '1')
+SELECT station, day, count(*)::BIGINT AS entries, count(DISTINCT mobile)::BIGINT AS mobiles
+FROM entries WHERE day IS NOT NULL GROUP BY station, day
+"""
