@@ -1,10 +1,12 @@
-"""Shared plumbing for the jobs: input scans, materialised results, quarantine."""
+"""Shared plumbing for the jobs: input scans, stored parse results with their
+quarantine, materialised results and checkpointed intermediates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.session import scratch_path, work_dir
+from logloom.sources.layouts import REJECT_PREFIX, Parsed
 from logloom.sources.tables import read_table, table_path
 
 # embedded, in-process database used when no server URL is given
@@ -16,11 +18,22 @@ def lines(spark: SparkSession, base_dir: str, table: str, *extra: str) -> DataFr
     return read_table(spark, base_dir, table, ["line_id", *extra, "value"])
 
 
-def quarantine(spark: SparkSession, rejects: DataFrame, job: str) -> str:
-    """Store rejected input lines of ``job`` for inspection; returns the folder."""
-    path = scratch_path(spark, f"quarantine/{job}")
-    rejects.write.mode("errorifexists").parquet(path)
-    return path
+def store_parsed(spark: SparkSession, parsed: Parsed, job: str) -> Parsed:
+    """Write typed rows and quarantined lines in one pass over the input.
+
+    One table partitioned by ``_valid``: ``_valid=true`` holds the typed rows,
+    ``_valid=false`` the rejected lines.  Returns both read back; partition
+    pruning makes each read touch only its own folder.
+    """
+    path = scratch_path(spark, f"parsed/{job}")
+    parsed.flagged.write.mode("errorifexists").partitionBy("_valid").parquet(path)
+    stored = spark.read.schema(parsed.flagged.schema).parquet(path)
+    row_cols = parsed.rows.columns
+    reject_cols = parsed.rejects.columns
+    rows = stored.where(F.col("_valid")).select(*row_cols)
+    rejects = stored.where(~F.col("_valid")).select(
+        *[F.col(f"{REJECT_PREFIX}{c}").alias(c) for c in reject_cols])
+    return Parsed(rows, rejects)
 
 
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.operators import filters, kpi
 from logloom.operators.enrich import with_day_bounds, with_event_name
-from logloom.plans.common import LOCAL_DB_URL, lines, materialize, quarantine, stable
+from logloom.plans.common import LOCAL_DB_URL, lines, materialize, store_parsed, stable
 from logloom.session import scratch_path
 from logloom.sinks import jdbc
 from logloom.sources import layouts
@@ -35,8 +35,7 @@ def game_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_game_log(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = layouts.parse_game_log(_raw(spark, base_dir))
-    quarantine(spark, parsed.rejects, "parse_game_log")
-    return parsed.rows
+    return store_parsed(spark, parsed, "parse_game_log").rows
 
 
 def game_log_times(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.functions.times import compact_time, utc_date
 from logloom.operators import stations as ops
-from logloom.plans.common import lines, materialize, quarantine
+from logloom.plans.common import lines, materialize, store_parsed
 from logloom.session import scratch_path
 from logloom.sinks.text import write_text
 from logloom.sources import layouts
@@ -23,14 +23,12 @@ def _sites(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_station_log(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = layouts.parse_station_log(lines(spark, base_dir, "station_lines"))
-    quarantine(spark, parsed.rejects, "parse_station_log")
-    return parsed.rows
+    return store_parsed(spark, parsed, "parse_station_log").rows
 
 
 def parse_station_info(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = layouts.parse_station_info(lines(spark, base_dir, "station_sites"))
-    quarantine(spark, parsed.rejects, "parse_station_info")
-    return parsed.rows
+    return store_parsed(spark, parsed, "parse_station_info").rows
 
 
 def signed_station_times(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,11 +25,16 @@ COMMA = ","
 ASCII_DIGITS = r"^[0-9]+\z"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 BYTE_ORDER_MARK = "\ufeff"
+REJECT_PREFIX = "_reject_"
 
 
 class Parsed(NamedTuple):
     rows: DataFrame
     rejects: DataFrame
+    # every line once: ``_valid``, the typed columns, and the rejected line's
+    # columns prefixed ``_reject_`` (null on valid lines); written with
+    # ``partitionBy("_valid")`` it stores rows and quarantine in one pass
+    flagged: DataFrame | None = None
 
 
 def fields(value: Column, sep: str) -> Column:
@@ -56,7 +61,9 @@ def _partition(df: DataFrame, valid: Column, keep: list[Column],
     flagged = bind(df, F.coalesce(valid, F.lit(False)).alias("_valid"))
     rows = flagged.where(F.col("_valid")).select(*keep)
     rejects = flagged.where(~F.col("_valid")).select(*reject_cols)
-    return Parsed(rows, rejects)
+    bad = [F.when(~F.col("_valid"), F.col(c)).alias(f"{REJECT_PREFIX}{c}") for c in reject_cols]
+    both = flagged.select("_valid", *keep, *bad)
+    return Parsed(rows, rejects, both)
 
 
 def strip_bom(value: Column) -> Column:

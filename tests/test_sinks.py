@@ -152,3 +152,16 @@ def test_top_urls_text_holds_the_rows(spark, data_root, scratch):
     top = weblogs.top_urls_per_host(spark, os.path.join(data_root, "sf0.01"), output=out)
     expected = sorted(f"{r.host},{r.url},{r.hits},{r['rank']}" for r in top.collect())
     assert sorted(r.value for r in spark.read.text(out).collect()) == expected
+
+
+def test_parse_results_and_quarantine_stored_in_one_pass(spark, data_root):
+    from logloom.plans.common import lines, store_parsed
+    from logloom.sources import layouts
+
+    base = os.path.join(data_root, "odd")
+    raw = lines(spark, base, "station_lines")
+    parsed = layouts.parse_station_log(raw)
+    stored = store_parsed(spark, parsed, "station_test")
+    assert sorted(map(tuple, stored.rows.collect())) == sorted(map(tuple, parsed.rows.collect()))
+    assert sorted(map(tuple, stored.rejects.collect())) == sorted(map(tuple, parsed.rejects.collect()))
+    assert stored.rows.count() + stored.rejects.count() == raw.count()
