@@ -68,3 +68,10 @@ def test_index_export_in_json_pushes_nested_filters(spark, base, scratch):
 def test_socket_reader_shape(spark):
     stream = socket_stream(spark, "localhost", 9)  # nothing connects until a query starts
     assert stream.isStreaming and stream.columns == ["value", "arrival_ts"]
+
+
+def test_intake_rate_becomes_a_trigger_cap():
+    from logloom.sources.topics import max_offsets_per_trigger
+
+    # 100 records per second per partition, 6 partitions, 10-second triggers
+    assert max_offsets_per_trigger(100, 6, 10) == 6000
