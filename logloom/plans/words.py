@@ -8,6 +8,7 @@ from logloom.operators import words as ops
 from logloom.operators.ranking import adjacent_pairs as pair_rows, top_k_per_group
 from logloom.session import scratch_path
 from logloom.sinks.text import write_text
+from logloom.sources.files import read_lines
 from logloom.sources.tables import read_table
 
 
@@ -42,6 +43,15 @@ def top_words_per_file(spark: SparkSession, base_dir: str, k: int = 3) -> DataFr
         .select("path", "word", "cnt", "rank")
 
 
+def word_count_of_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Count the words of every text file in ``folder``; write ``word,cnt`` lines
+    sorted by count (then word) to a new folder, failing if it exists."""
+    ranked = ops.word_count_sorted(read_lines(spark, folder))
+    out = output or scratch_path(spark, "text/word_count_of_folder")
+    write_text(ranked.orderBy("pos"), out, ["word", "cnt"])
+    return ranked
+
+
 def adjacent_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each line with the line before it in the same file."""
     rows = _lines(spark, base_dir, "path", "line_no", "value")

@@ -92,3 +92,12 @@ def test_report_rows_are_unique_and_rerun_safe(spark, data_root):
     _, expected = duckdb_result(base, weblogs.TOP_3_URLS_OF_LISTED_HOSTS_SQL)
     assert sorted((r.host, r.url, r.hits) for r in rows) == sorted((h, u, n) for h, u, n, _ in expected)
     assert {r.day for r in rows} == {weblogs.DEFAULT_LOAD_DATE}
+
+
+def test_kpi_report_rerun_replaces_its_days(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    url = "jdbc:derby:memory:kpicheck;create=true"
+    first = sorted(map(tuple, game.game_kpi_report(spark, base, url=url).collect()))
+    again = sorted(map(tuple, game.game_kpi_report(spark, base, url=url).collect()))
+    assert first == again
+    assert len(again) == len({(r[0], r[1], r[2]) for r in again})
