@@ -75,3 +75,15 @@ def test_intake_rate_becomes_a_trigger_cap():
 
     # 100 records per second per partition, 6 partitions, 10-second triggers
     assert max_offsets_per_trigger(100, 6, 10) == 6000
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, scratch, capsys):
+    from logloom.__main__ import jobs, main
+
+    listed = jobs()
+    assert "weblogs.top_urls_per_host" in listed and "geo.province_hits" in listed
+    assert not any(j.startswith("common.") for j in listed)
+    assert main(["geo.province_hits", os.path.join(data_root, "sf0.001"), "--show", "3",
+                 "--out", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").columns == ["province", "hits"]
+    assert "province" in capsys.readouterr().out
