@@ -156,7 +156,8 @@ def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
                               "game_kpi_report")
     bounds = stored_rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if jdbc.table_exists(spark, url, table, props) and bounds["lo"] is not None:
-        jdbc.execute(spark, url, f'DELETE FROM {table} WHERE "day" >= ? AND "day" <= ?',
+        day = jdbc.quote(url, "day")
+        jdbc.execute(spark, url, f"DELETE FROM {table} WHERE {day} >= ? AND {day} <= ?",
                      [bounds["lo"], bounds["hi"]], props)
     jdbc.append(stored_rows, url, table, props, column_types="gamename VARCHAR(256), zone VARCHAR(256)")
     stored = jdbc.read_table(spark, url, table, props)

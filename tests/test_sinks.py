@@ -165,3 +165,9 @@ def test_parse_results_and_quarantine_stored_in_one_pass(spark, data_root):
     assert sorted(map(tuple, stored.rows.collect())) == sorted(map(tuple, parsed.rows.collect()))
     assert sorted(map(tuple, stored.rejects.collect())) == sorted(map(tuple, parsed.rejects.collect()))
     assert stored.rows.count() + stored.rejects.count() == raw.count()
+
+
+def test_identifier_quoting_per_database():
+    assert jdbc.quote("jdbc:mysql://db/x", "day") == "`day`"
+    assert jdbc.quote("jdbc:derby:memory:x", "day") == '"day"'
+    assert jdbc.quote("jdbc:postgresql://db/x", "day") == '"day"'
