@@ -106,6 +106,7 @@ def test_top_urls_break_ties_by_url(spark):
     assert [(r.url[-2:], r.hits, r["rank"]) for r in top] == [("/a", 3, 1), ("/b", 2, 2), ("/c", 1, 3)]
 
 
+# made-up URLs; the user:pw pair is a placeholder, not a credential
 @pytest.mark.parametrize("url,host", [
     ("http://A.Example.com:80/x?y#z", "A.Example.com"),
     ("http://a_b.example.com/x", "a_b.example.com"),
@@ -119,6 +120,7 @@ def test_url_host(spark, url, host):
 
 
 # ------------------------------------------------------------------ addresses
+# one line of the range-table layout (sample values)
 RULE = "1.2.0.0|1.2.1.255|16908288|16908799|亚洲|中国|福建|福州||电信|350100|China|CN|119.306239|26.075302"
 
 
@@ -288,6 +290,7 @@ def test_parse_by_layout_name_and_error_modes(spark):
 def test_enrichments(spark):
     from logloom.operators.enrich import decode_payloads, with_day_bounds, with_event_name, with_event_time
 
+    # the body ends in a deliberately invalid UTF-8 byte, made up for the test
     df = spark.createDataFrame([("11", "2026-03-01 10:00:00", bytearray(b"ok\xff"), b"k")],
                                "event_type string, t string, value binary, key binary")
     row = with_event_name(with_day_bounds(with_event_time(df, "t"), "ts", -1)).transform(decode_payloads).first()
