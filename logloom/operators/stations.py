@@ -35,13 +35,15 @@ def station_dwell(log: DataFrame, clock: str = RAW) -> DataFrame:
 
     ``clock="raw"`` sums the written numbers, which is right for epoch times;
     ``clock="parsed"`` reads them as ``yyyyMMddHHmmss`` UTC clock times and sums
-    epoch seconds, leaving out rows whose time is not a real time.
+    epoch seconds, leaving out rows whose time is not a real time.  The parsed
+    clock reads ``time_text`` (the field as written) when the log carries it.
     """
     if clock == RAW:
         t = F.col("time")
         rows = log
     elif clock == PARSED:
-        ts = compact_time(F.col("time").cast("string"))
+        text = F.col("time_text") if "time_text" in log.columns else F.col("time").cast("string")
+        ts = compact_time(text)
         rows = log.withColumn("_ts", ts).where(F.col("_ts").isNotNull())
         t = F.unix_seconds(F.col("_ts"))
     else:

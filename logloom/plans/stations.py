@@ -40,7 +40,8 @@ def station_dwell(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_dwell_parsed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.station_dwell(_log(spark, base_dir), ops.PARSED)
+    log = layouts.parse_station_log(lines(spark, base_dir, "station_lines"), keep_time_text=True).rows
+    return ops.station_dwell(log, ops.PARSED)
 
 
 def station_dwell_with_coords(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,8 +58,9 @@ def station_footfall(spark: SparkSession, base_dir: str) -> DataFrame:
     Days come from the log time read as ``yyyyMMddHHmmss`` UTC; rows whose time
     is not a real time are left out.
     """
-    log = _log(spark, base_dir).where(F.col("flag") == ops.ENTER_FLAG)
-    dated = log.withColumn("day", utc_date(compact_time(F.col("time").cast("string")))) \
+    log = layouts.parse_station_log(lines(spark, base_dir, "station_lines"), keep_time_text=True).rows
+    entries = log.where(F.col("flag") == ops.ENTER_FLAG)
+    dated = entries.withColumn("day", utc_date(compact_time(F.col("time_text")))) \
         .where(F.col("day").isNotNull())
     return dated.groupBy("station", "day").agg(F.count(F.lit(1)).alias("entries"),
                                                F.count_distinct("mobile").alias("mobiles"))
@@ -114,10 +116,11 @@ SIGNED_TIMES_SQL = "WITH " + STATION_LOG_SQL + "SELECT line_id, mobile, station,
 RAW_DWELL_SQL = "WITH " + STATION_LOG_SQL + "SELECT mobile, station, dwell FROM dwell"
 CLOCK_DWELL_SQL = "WITH " + STATION_LOG_SQL + """
 , clock AS (
-  SELECT mobile, station, flag,
-         CASE WHEN regexp_matches(CAST(time AS VARCHAR), '^[0-9]{14}$')
-              THEN epoch_ms(try_strptime(CAST(time AS VARCHAR), '%Y%m%d%H%M%S')) // 1000 END AS secs
-  FROM station_log)
+  SELECT f[1] AS mobile, f[3] AS station, f[4] AS flag,
+         CASE WHEN regexp_matches(f[2], '^[0-9]{14}$')
+              THEN epoch_ms(try_strptime(f[2], '%Y%m%d%H%M%S')) // 1000 END AS secs
+  FROM station_fields
+  WHERE len(f) >= 4 AND regexp_matches(f[2], '^[0-9]+$') AND try_cast(f[2] AS BIGINT) IS NOT NULL)
 SELECT mobile, station, sum(CASE WHEN flag = '1' THEN -secs ELSE secs END)::BIGINT AS dwell
 FROM clock WHERE secs IS NOT NULL GROUP BY mobile, station
 """
@@ -140,10 +143,12 @@ FROM dwell
 """
 STATION_FOOTFALL_SQL = "WITH " + STATION_LOG_SQL + """
 , entries AS (
-  SELECT station, mobile,
-         CASE WHEN regexp_matches(CAST(time AS VARCHAR), '^[0-9]{14}$')
-              THEN CAST(try_strptime(CAST(time AS VARCHAR), '%Y%m%d%H%M%S') AS DATE) END AS day
-  FROM station_log WHERE flag = '1')
+  SELECT f[3] AS station, f[1] AS mobile,
+         CASE WHEN regexp_matches(f[2], '^[0-9]{14}$')
+              THEN CAST(try_strptime(f[2], '%Y%m%d%H%M%S') AS DATE) END AS day
+  FROM station_fields
+  WHERE len(f) >= 4 AND regexp_matches(f[2], '^[0-9]+$') AND try_cast(f[2] AS BIGINT) IS NOT NULL
+    AND f[4] = '1')
 SELECT station, day, count(*)::BIGINT AS entries, count(DISTINCT mobile)::BIGINT AS mobiles
 FROM entries WHERE day IS NOT NULL GROUP BY station, day
 """

@@ -137,10 +137,12 @@ def parse_ip_rules(lines: DataFrame) -> Parsed:
 
 
 # ---------------------------------------------------------------- cell stations
-def parse_station_log(lines: DataFrame) -> Parsed:
+def parse_station_log(lines: DataFrame, keep_time_text: bool = False) -> Parsed:
     """Comma layout: 0 mobile, 1 time (digits), 2 station, 3 flag (``1`` enters).
 
     Fields are kept untrimmed; the time is the written number as a ``bigint``.
+    ``keep_time_text`` adds ``time_text``, the field as written, for readers
+    that interpret it as a clock time.
     """
     df = bind(lines, fields(F.col("value"), COMMA).alias("_f")).select(
         "line_id", "value", "_f", field(F.col("_f"), 1).alias("_t"))
@@ -152,7 +154,7 @@ def parse_station_log(lines: DataFrame) -> Parsed:
         time_num.alias("time"),
         field(F.col("_f"), 2).alias("station"),
         field(F.col("_f"), 3).alias("flag"),
-    ]
+    ] + ([F.col("_t").alias("time_text")] if keep_time_text else [])
     return _partition(df, valid, keep, ["line_id", "value"])
 
 

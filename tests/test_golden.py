@@ -297,3 +297,13 @@ def test_enrichments(spark):
     assert row.epoch_ms == 1772359200000 and row.day == dt.date(2026, 2, 28)
     assert row.day_start == dt.datetime(2026, 2, 28) and row.day_end == dt.datetime(2026, 3, 1)
     assert row.event_name == "divine_protection" and row.line == "ok�" and "key" not in row.asDict()
+
+
+def test_parsed_clock_reads_the_time_as_written(spark):
+    lines = spark.createDataFrame(
+        [(1, "m,20160327082400,A,1"), (2, "m,20160327170000,A,0"), (3, "m,020160327180000,A,0")],
+        "line_id long, value string")
+    log = layouts.parse_station_log(lines, keep_time_text=True).rows
+    assert log.count() == 3  # a digit string fitting a bigint is a valid raw time
+    parsed = stations.station_dwell(log, "parsed").first()
+    assert parsed.dwell == 30960  # the 15-digit time is not a clock time and drops out
