@@ -14,3 +14,23 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     """Scan one table; naming ``columns`` prunes the parquet read to them."""
     df = spark.read.parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
+
+
+def stream_table(spark: SparkSession, base_dir: str, name: str,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Stream a table's files as they arrive, whether ``<name>.parquet`` is one
+    file or a folder of part files (as Spark writes tables).
+
+    File streams read folders; a single-file table is streamed from its parent
+    folder with a filter on its file name.
+    """
+    path = table_path(base_dir, name)
+    static = spark.read.parquet(path)
+    files = static.inputFiles()
+    single = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(static.schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if single:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
