@@ -141,6 +141,14 @@ def game_day_kpis(spark: SparkSession, base_dir: str, day: datetime.date = DEFAU
     return kpi.day_kpis(stable(kpi.activity_rollup(near)), day)
 
 
+def hourly_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users with any valid event per game, zone and UTC hour."""
+    ev = with_game_zone(game_events(spark, base_dir))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600)
+    return (ev.groupBy(F.col("game").alias("gamename"), "zone", hour.alias("hour"))
+            .agg(F.count_distinct("user").alias("users")))
+
+
 def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
                     table: str = KPI_TABLE, properties: dict | None = None) -> DataFrame:
     """KPI rows per game, zone and day, stored in a database table.
@@ -277,3 +285,7 @@ LEFT JOIN active a ON a.game = s.game AND a.zone = s.zone AND a.day = s.day
 LEFT JOIN r1 ON r1.game = s.game AND r1.zone = s.zone AND r1.day = s.day
 LEFT JOIN r7 ON r7.game = s.game AND r7.zone = s.zone AND r7.day = s.day
 """
+HOURLY_ACTIVE_USERS_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT game AS gamename, zone, date_trunc('hour', ts) AS hour, count(DISTINCT "user")::BIGINT AS users
+FROM ev GROUP BY ALL
+"""
