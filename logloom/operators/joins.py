@@ -20,3 +20,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     splits skewed partitions.
     """
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def row_hash(df: DataFrame):
+    """A deterministic 64-bit hash of a row's hashable columns (maps excluded).
+
+    Used to spread rows that share a key over several tasks; being a function
+    of the row, it gives the same spread when a task is retried.
+    """
+    cols = [F.col(f.name) for f in df.schema.fields if "map<" not in f.dataType.simpleString()]
+    return F.xxhash64(*cols) if cols else F.lit(0).cast("bigint")

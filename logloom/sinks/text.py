@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+from logloom.operators.joins import row_hash
+
 
 def as_delimited(df: DataFrame, columns: Sequence[str], sep: str = ",") -> DataFrame:
     """One ``value`` column: the columns as text joined by ``sep``.
@@ -33,7 +35,7 @@ def clustered_by(df: DataFrame, key: str) -> DataFrame:
     files; a key too large for one task is split over several, because the
     hash orders rows inside it.
     """
-    return df.repartitionByRange(F.col(key), F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.repartitionByRange(F.col(key), row_hash(df))
 
 
 def write_by_key(df: DataFrame, key: str, path: str, fmt: str = "parquet",

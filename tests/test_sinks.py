@@ -171,3 +171,13 @@ def test_identifier_quoting_per_database():
     assert jdbc.quote("jdbc:mysql://db/x", "day") == "`day`"
     assert jdbc.quote("jdbc:derby:memory:x", "day") == '"day"'
     assert jdbc.quote("jdbc:postgresql://db/x", "day") == '"day"'
+
+
+def test_rows_with_map_columns_write_by_key(spark, data_root, scratch):
+    from logloom.sources.tables import read_table
+
+    events = read_table(spark, os.path.join(data_root, "sf0.001"), "agent_events")
+    write_by_key(events, "agent", f"{scratch}/by_agent")
+    back = spark.read.parquet(f"{scratch}/by_agent")
+    assert back.count() == events.count()
+    assert len([d for d in os.listdir(f"{scratch}/by_agent") if d.startswith("agent=")]) == 5
