@@ -67,4 +67,3 @@ SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, age ASC NULLS LAST, id
        id, name, score, age
 FROM profiles
 """
-PROFILES_IN_ID_RANGE_SQL = "SELECT id, name FROM profiles WHERE id BETWEEN 1 AND 4"
