@@ -91,27 +91,33 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
-def _word_hashes(data, start, end, fold: bool) -> np.ndarray:
-    """Polynomial hash of each ``data[start:end]``; the ranges ascend."""
+def hash_ranges(values: np.ndarray, start: np.ndarray, end: np.ndarray,
+                codes: np.ndarray | None = None) -> np.ndarray:
+    """Polynomial hash of each ``values[start:end]``; starts and ends both ascend.
+
+    ``codes`` gives the number that stands for each value, by default itself.
+    """
     power, inverse = _powers()
+    read = (lambda low, high: codes[values[low:high]]) if codes is not None else (
+        lambda low, high: values[low:high].copy())
     out = np.zeros(len(start), np.uint64)
-    codes = _CODES[fold]
     i = 0
     while i < len(start):
-        low = start[i]
-        j = max(int(np.searchsorted(end, low + SLICE, "right")), i + 1)
-        if end[i] - low > SLICE:  # one word longer than a slice
-            value = np.uint64(0)
-            for at in range(int(low), int(end[i]), SLICE):
-                part = codes[data[at:min(at + SLICE, int(end[i]))]]
-                value = mix(np.array([value]))[0] + (part * power[:len(part)]).sum(dtype=np.uint64)
-            out[i] = value
-        else:
-            run = np.zeros(end[j - 1] - low + 1, np.uint64)
-            part = codes[data[low:end[j - 1]]]
-            part *= power[:len(part)]
-            np.cumsum(part, out=run[1:])
-            out[i:j] = (run[end[i:j] - low] - run[start[i:j] - low]) * inverse[start[i:j] - low]
+        low = int(start[i])
+        if end[i] - low > SLICE:  # one range longer than a slice
+            value = np.zeros(1, np.uint64)
+            for at in range(low, int(end[i]), SLICE):
+                part = read(at, min(at + SLICE, int(end[i])))
+                value = mix(value) + (part * power[:len(part)]).sum(dtype=np.uint64)
+            out[i] = value[0]
+            i += 1
+            continue
+        j = int(np.searchsorted(end, low + SLICE, "right"))
+        part = read(low, int(end[j - 1]))
+        part *= power[:len(part)]
+        run = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part, out=run[1:])
+        out[i:j] = (run[end[i:j] - low] - run[start[i:j] - low]) * inverse[start[i:j] - low]
         i = j
     return mix(out)
 
@@ -147,7 +153,7 @@ def split_words(texts: pa.Array, fold: bool = False, marks: bool = False) -> Wor
         ends.append(np.array([len(data)]))
     start = np.concatenate(starts) if starts else np.zeros(0, np.int64)
     end = np.concatenate(ends) if ends else np.zeros(0, np.int64)
-    return Words(data, _word_hashes(data, start, end, fold), start, end,
+    return Words(data, hash_ranges(data, start, end, _CODES[fold]), start, end,
                  np.searchsorted(start, offsets))
 
 
@@ -163,18 +169,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 1 << 22
             low = high
 
 
-def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every run of ``size`` consecutive words of one text.
+def window_starts(words: Words, size: int) -> np.ndarray:
+    """Indices of the words at which ``size`` consecutive words of one text start."""
+    if not len(words.hash):
+        return np.zeros(0, np.int64)
+    room = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(words.hash))
+    return np.flatnonzero(room >= size)
 
-    Returns the indices of the first words and the hashes.
-    """
-    n = len(words.hash) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    value = np.zeros(n, np.uint64)
-    for k in range(size):
-        value *= _BASE
-        value += words.hash[k:k + n]
-    room = np.repeat(words.first[1:], np.diff(words.first))[:n] - np.arange(n)
-    at = np.flatnonzero(room >= size)
-    return at, mix(value[at])
+
+def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of every run of ``size`` consecutive words of one text."""
+    at = window_starts(words, size)
+    return at, hash_ranges(words.hash, at, at + size)
