@@ -210,6 +210,27 @@ def masked(text: str) -> str:
     return "".join([*out, text[done:]])
 
 
+def mask_personal_data(documents: DataFrame) -> DataFrame:
+    """The same rows and columns with ``text`` masked.
+
+    ``n_chars``, where there is such a column, is the new length of each text that
+    changed.  Null texts stay null.
+    """
+    rows = documents.select(F.struct("*").alias("document"), "text")
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            new = [t and masked(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(new, pa.string())],
+                                             ["document", "text"])
+
+    new, old = F.col("text"), F.col("document.text")
+    changed = {"text": new, "n_chars": F.when(new.eqNullSafe(old), F.col("document.n_chars"))
+               .otherwise(F.char_length(new)) if "n_chars" in documents.columns else None}
+    return rows.mapInArrow(mask, rows.schema).select(*[
+        changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
+
+
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """What personal data each document holds and where."""
     return find_personal_data(read_rows(spark, base_dir, "documents")).select(
