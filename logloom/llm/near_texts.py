@@ -189,12 +189,15 @@ def grouped_rows(rows: DataFrame, similarity: float) -> DataFrame:
     classes = sets.groupBy("key").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"))
     bands = stored(_bands(sets, rarity).distinct(), "bands")
 
-    buckets = bands.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # written first, so that the joins with them can split a bucket that many rows share
+    buckets = stored(bands.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n"))
+                     .where("n > 1"), "buckets")
     met = bands.join(buckets, ["band", "bucket"])
     popular = met.groupBy("key").agg(F.sum("n").alias("met"))
     met = stored(met.select("key", "band", "bucket").join(popular, "key"), "bucket-members")
-    leaders = met.groupBy("band", "bucket").agg(
-        F.max(F.struct("met", "key")).getField("key").alias("first"), F.min("key").alias("second"))
+    leaders = stored(met.groupBy("band", "bucket").agg(
+        F.max(F.struct("met", "key")).getField("key").alias("first"),
+        F.min("key").alias("second")), "leaders")
     led = met.join(leaders, ["band", "bucket"]).select(
         "key", F.explode(F.array_distinct(F.array("first", "second"))).alias("leader"))
     pairs = led.where("key != leader").select(
