@@ -18,14 +18,15 @@ def lines(spark: SparkSession, base_dir: str, table: str, *extra: str) -> DataFr
     return read_table(spark, base_dir, table, ["line_id", *extra, "value"])
 
 
-def store_parsed(spark: SparkSession, parsed: Parsed, job: str) -> Parsed:
+def store_parsed(spark: SparkSession, parsed: Parsed, job: str, output: str | None = None) -> Parsed:
     """Write typed rows and quarantined lines in one pass over the input.
 
     One table partitioned by ``_valid``: ``_valid=true`` holds the typed rows,
     ``_valid=false`` the rejected lines.  Returns both read back; partition
-    pruning makes each read touch only its own folder.
+    pruning makes each read touch only its own folder.  ``output`` names the new
+    folder to write, where ``rejected_lines`` finds the quarantine later.
     """
-    path = scratch_path(spark, f"parsed/{job}")
+    path = output or scratch_path(spark, f"parsed/{job}")
     parsed.flagged.write.mode("errorifexists").partitionBy("_valid").parquet(path)
     stored = spark.read.schema(parsed.flagged.schema).parquet(path)
     row_cols = parsed.rows.columns
@@ -36,6 +37,13 @@ def store_parsed(spark: SparkSession, parsed: Parsed, job: str) -> Parsed:
     return Parsed(rows, rejects)
 
 
+def rejected_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that a parse job with this ``output`` put in quarantine."""
+    stored = spark.read.parquet(output).where(~F.col("_valid"))
+    return stored.select(*[F.col(c).alias(c.removeprefix(REJECT_PREFIX))
+                           for c in stored.columns if c.startswith(REJECT_PREFIX)])
+
+
 def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the work folder and read it back.
 

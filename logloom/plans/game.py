@@ -33,9 +33,9 @@ def game_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.with_day(layouts.parse_game_log(_raw(spark, base_dir)).rows)
 
 
-def parse_game_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_game_log(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     parsed = layouts.parse_game_log(_raw(spark, base_dir))
-    return store_parsed(spark, parsed, "parse_game_log").rows
+    return store_parsed(spark, parsed, "parse_game_log", output).rows
 
 
 def game_log_times(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,10 +85,10 @@ def with_game_zone(df: DataFrame) -> DataFrame:
 def write_by_day(events: DataFrame, path: str) -> None:
     """Write events partitioned by day; rewriting replaces only the days present.
 
-    A range partitioning on (day, line id) gives each task a contiguous run of
-    one or two days, so a day is spread over several files of similar size.
+    Rebalancing by day gathers small days into few files and splits a large day over
+    several of similar size, without reading the log twice.
     """
-    (events.repartitionByRange("day", "line_id").write.mode("overwrite")
+    (events.hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 
@@ -153,23 +153,17 @@ def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
                     table: str = KPI_TABLE, properties: dict | None = None) -> DataFrame:
     """KPI rows per game, zone and day, stored in a database table.
 
-    The rows of every reported day are replaced, so rerunning a day does not
-    duplicate it.
+    The stored rows of each reported game, zone and day are replaced, so a rerun does
+    not duplicate them and other games keep theirs.  Returns the rows stored.
     """
     report = kpi.kpi_report(activity(spark, base_dir, ["game", "zone"]), ["game", "zone"]) \
         .withColumnRenamed("game", "gamename")
     props = properties or jdbc.jdbc_properties(jdbc.DERBY_DRIVER)
-    # computed once: its day range decides which stored rows it replaces
     stored_rows = materialize(spark, report.select("gamename", "zone", "day", "dnu", "dau", "d1rr", "d7rr"),
                               "game_kpi_report")
-    bounds = stored_rows.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if jdbc.table_exists(spark, url, table, props) and bounds["lo"] is not None:
-        day = jdbc.quote(url, "day")
-        jdbc.execute(spark, url, f"DELETE FROM {table} WHERE {day} >= ? AND {day} <= ?",
-                     [bounds["lo"], bounds["hi"]], props)
-    jdbc.append(stored_rows, url, table, props, column_types="gamename VARCHAR(256), zone VARCHAR(256)")
-    stored = jdbc.read_table(spark, url, table, props)
-    return stored.where(F.col("day").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    jdbc.replace_rows(stored_rows, url, table, ["gamename", "zone", "day"], properties=props,
+                      column_types="gamename VARCHAR(256), zone VARCHAR(256)")
+    return stored_rows
 
 
 # ---------------------------------------------------------------------------

@@ -21,14 +21,14 @@ def _sites(spark: SparkSession, base_dir: str) -> DataFrame:
     return layouts.parse_station_info(lines(spark, base_dir, "station_sites")).rows
 
 
-def parse_station_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_station_log(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     parsed = layouts.parse_station_log(lines(spark, base_dir, "station_lines"))
-    return store_parsed(spark, parsed, "parse_station_log").rows
+    return store_parsed(spark, parsed, "parse_station_log", output).rows
 
 
-def parse_station_info(spark: SparkSession, base_dir: str) -> DataFrame:
+def parse_station_info(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     parsed = layouts.parse_station_info(lines(spark, base_dir, "station_sites"))
-    return store_parsed(spark, parsed, "parse_station_info").rows
+    return store_parsed(spark, parsed, "parse_station_info", output).rows
 
 
 def signed_station_times(spark: SparkSession, base_dir: str) -> DataFrame:

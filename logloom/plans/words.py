@@ -27,11 +27,10 @@ def tokenize_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def word_count_to_files(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Counts sorted by count (then word), written as ``word,cnt`` lines in that
     order to a new folder; fails if the folder exists."""
-    # positions come from checkpointed sorted counts, so the text and the
-    # returned rows share one computation of the counts
+    # the checkpointed counts are sorted, part by part, so they are written as they lie
     ranked = ops.word_count_sorted(_lines(spark, base_dir, "value"))
     out = output or scratch_path(spark, "text/word_count_to_files")
-    write_text(ranked.orderBy("pos"), out, ["word", "cnt"])
+    write_text(ranked, out, ["word", "cnt"])
     return ranked
 
 
@@ -48,7 +47,7 @@ def word_count_of_folder(spark: SparkSession, folder: str, output: str | None =
     sorted by count (then word) to a new folder, failing if it exists."""
     ranked = ops.word_count_sorted(read_lines(spark, folder))
     out = output or scratch_path(spark, "text/word_count_of_folder")
-    write_text(ranked.orderBy("pos"), out, ["word", "cnt"])
+    write_text(ranked, out, ["word", "cnt"])
     return ranked
 
 

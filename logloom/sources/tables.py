@@ -17,10 +17,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None, bytes_per_batch: int = 16 << 30) -> DataFrame:
     """Stream a table's files as they arrive, whether ``<name>.parquet`` is one
     file or a folder of part files (as Spark writes tables).
 
+    A micro-batch takes ``files_per_batch`` files, or else files of about
+    ``bytes_per_batch`` together, so that a replay of a long history runs in steps.
+
     File streams read folders; a single-file table is streamed from its parent
     folder with a filter on its file name.
     """
@@ -31,6 +34,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(static.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if single:
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return reader.parquet(path)

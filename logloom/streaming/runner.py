@@ -7,6 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+
+
+class LateRowsError(RuntimeError):
+    """A watermark dropped rows, so the results are incomplete."""
+
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 
@@ -48,9 +54,19 @@ def start(stream: DataFrame, write: BatchWriter, checkpoint: str, mode: str = "u
 
 def run_available(stream: DataFrame, write: BatchWriter, checkpoint: str,
                   mode: str = "update") -> None:
-    """Process everything available, then stop; errors of the query surface here."""
+    """Process everything available, then stop; errors of the query surface here.
+
+    Rows that a watermark dropped as late are an error too.
+    """
     query = start(stream, write, checkpoint, mode, once=True)
-    query.awaitTermination()
+    late: dict[int, int] = {}
+    running = True
+    while running:  # the query remembers its latest batches only
+        running = not query.awaitTermination(5)
+        for batch in query.recentProgress:
+            late[batch["batchId"]] = sum(s["numRowsDroppedByWatermark"] for s in batch["stateOperators"])
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+    if sum(late.values()):
+        raise LateRowsError(f"{sum(late.values())} rows came after the watermark and were dropped")

@@ -38,13 +38,13 @@ def test_each_key_in_its_own_folder(spark, scratch):
     assert sorted(r.v for r in h1.collect()) == [1, 4]
 
 
-def test_jdbc_replace_slice_is_rerun_safe(spark):
+def test_jdbc_replaced_rows_are_rerun_safe(spark):
     url = _db()
     day = dt.date(2026, 3, 29)
     rows = spark.createDataFrame([("p1", 3, day), ("p2", 4, day)], "location string, counts int, accesse_date date")
     for _ in range(2):
-        jdbc.replace_slice(rows, url, "location_info", "accesse_date", day, PROPS,
-                           column_types="location VARCHAR(100)")
+        jdbc.replace_rows(rows, url, "location_info", where={"accesse_date": day}, properties=PROPS,
+                          column_types="location VARCHAR(100)")
     other = spark.createDataFrame([("p1", 9, dt.date(2026, 3, 30))], "location string, counts int, accesse_date date")
     jdbc.append(other, url, "location_info", PROPS)
     stored = jdbc.read_table(spark, url, "location_info", PROPS)
