@@ -33,9 +33,9 @@ def principal_directions(classes: DataFrame, count: int = DIRECTIONS,
     """
     rows = classes.orderBy("key").limit(sample).select("vector").toArrow().column(0)
     length = max((len(v) for v in rows), default=0)
-    unit = np.array([v.values.to_numpy() for v in rows if len(v) == length]).reshape(-1, length)
     if not length:
         return np.zeros((0, count))
+    unit = np.array([v.values.to_numpy() for v in rows if len(v) == length])
     unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
     axes = np.linalg.eigh(np.cov(unit.T).reshape(length, length) if len(unit) > 1
                           else np.eye(length))[1][:, ::-1]
