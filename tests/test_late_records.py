@@ -130,3 +130,14 @@ def test_rejected_lines_are_found_in_the_output(spark, base, scratch):
     rejects = rejected_lines(spark, f"{scratch}/parsed")
     assert rejects.count() > 0
     assert rows.count() + rejects.count() == read_table(spark, base, "ip_ranges").count()
+
+
+def test_ranges_beyond_all_addresses_are_kept_and_checked(spark):
+    from logloom.operators.geoip import OverlappingRangesError, RangeTable
+
+    table = lambda *r: spark.createDataFrame(r, "start_num long, end_num long, province string")
+    wide = RangeTable(table((0, 99, "a"), (100, 9 * 10 ** 18, "b")))
+    found = wide.lookup(spark.createDataFrame([(5,), (2 ** 32 - 1,)], "ip_num long"))
+    assert sorted((r.ip_num, r.province) for r in found.collect()) == [(5, "a"), (2 ** 32 - 1, "b")]
+    with pytest.raises(OverlappingRangesError):
+        RangeTable(table((2 ** 33, 2 ** 34, "a"), (2 ** 33 + 5, 2 ** 35, "b")))
