@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from logloom.llm.rows import bucket_of, read_rows
 from logloom.llm.words import mix, slices, utf8
 
-ROWS_PER_LANGUAGE = 2000
+ROWS_PER_LANGUAGE = 1000  # up to 1,000, each task ranks and ships only its own candidates
 BUCKETS = 1 << 12
 LONGEST_GRAM = 3
 UNKNOWN = "und"
