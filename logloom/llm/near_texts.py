@@ -6,9 +6,12 @@ their weighted Jaccard similarity (improved consistent weighted sampling).  Docu
 that agree on all draws of a band are candidates; their similarity is then computed
 exactly.
 
-Candidates are not paired with each other.  Each document of a band's bucket is
-compared with two of its members: the one that shares most buckets with others, which
-is the original that edited copies have in common, and the one with the smallest key.
+Each document of a band's bucket is first compared with two of its members: the one
+that shares most buckets with others, which is the original that edited copies have in
+common, and the one with the smallest key.  That links most copies without pairing
+them.  Where a bucket still holds several groups, its members are cut into blocks of
+bounded size, and documents of different groups are compared block by block, so that no
+link between groups is missed.
 
 The weight of a shingle grows with the logarithm of its count in the document and with
 its rarity.  The rarity is bounded, so that the text shared by a group of copies keeps
@@ -33,6 +36,7 @@ BANDS = 12
 ROWS = 3
 RARITY = 0.5
 BUCKET_BITS = 16
+BLOCK_BYTES = 1 << 20
 _STEP = 1 << 15
 
 
@@ -167,6 +171,76 @@ def _similar(pairs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFra
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def link_groups(members: pa.Table, rarity: np.ndarray, similarity: float) -> pa.Table:
+    """Links between documents of different groups, enough to join all that are similar.
+
+    ``members`` has ``key, component, part, low, high, grams``; those of part ``low`` are
+    compared with those of part ``high``.
+    """
+    members = members.sort_by("part").combine_chunks()
+    key, label, part = (members.column(c).to_numpy().copy() for c in ("key", "component", "part"))
+    low, high = members.column("low")[0].as_py(), members.column("high")[0].as_py()
+    index, gram, times = _sets(members.column("grams").combine_chunks())
+    weight = _weights(gram, times, rarity)
+    at = np.searchsorted(index, np.arange(len(key) + 1))
+    total = np.add.reduceat(weight, at[:-1])
+    values, code = np.unique(gram, return_inverse=True)
+    own = np.zeros(len(values))
+    links = []
+    for i in range(int((part == low).sum())):
+        j = i + 1 if low == high else int(np.searchsorted(part, high))
+        if (label[j:] == label[i]).all():
+            continue
+        mine = slice(at[i], at[i + 1])
+        own[code[mine]] = weight[mine]
+        both = np.add.reduceat(np.minimum(own[code[at[j]:]], weight[at[j]:]), at[j:-1] - at[j])
+        own[code[mine]] = 0
+        near = both >= similarity * (total[i] + total[j:] - both)
+        for k in np.flatnonzero(near & (label[j:] != label[i])) + j:
+            if label[k] != label[i]:
+                links.append((key[i], key[k]))
+                label[label == label[k]] = label[i]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between_groups(met: DataFrame, member: DataFrame, grams: DataFrame,
+                          rarity: np.ndarray, similarity: float) -> DataFrame:
+    """Links that the comparison with two members of each bucket missed.
+
+    The largest group of a bucket is not compared with itself, and a bucket larger than
+    a block is shared out to tasks as pairs of blocks.
+    """
+    known = (grams.select("key", F.octet_length("grams").cast("long").alias("size"))
+             .join(member.withColumnRenamed("node", "key"), "key", "left")
+             .select("key", "size", F.coalesce("component", "key").alias("component")))
+    placed = stored(met.select("key", "band", "bucket").join(known, "key"), "grouped-members")
+    groups = (placed.groupBy("band", "bucket", "component")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")))
+    most = F.max(F.struct("size", "component"))
+    mixed = (groups.groupBy("band", "bucket")
+             .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("groups"), F.sum("size").alias("all"),
+                  most.getField("size").alias("most"), most.getField("component").alias("main"))
+             .where("n > 2 and groups > 1"))
+    # parts 0 to mains - 1 hold the largest group, the next ones the rest
+    large = F.col("all") > BLOCK_BYTES
+    blocks = lambda size: F.floor(size / BLOCK_BYTES).cast("int") + 1
+    mixed = stored(mixed.select(
+        "band", "bucket", "main", F.when(large, blocks(F.col("most"))).otherwise(0).alias("mains"),
+        F.when(large, blocks(F.col("all") - F.col("most"))).otherwise(1).alias("others")), "mixed-buckets")
+    spread = F.xxhash64("key")
+    parts = placed.join(mixed, ["band", "bucket"]).withColumn(
+        "part", F.when((F.col("component") == F.col("main")) & (F.col("mains") > 0),
+                       F.pmod(spread, F.greatest("mains", F.lit(1))))
+        .otherwise(F.col("mains") + F.pmod(spread, "others")).cast("int"))
+    first = F.when(F.col("part") < F.col("mains"), F.col("mains")).otherwise(0)
+    work = parts.withColumn("against", F.explode(F.sequence(first, F.col("mains") + F.col("others") - 1))) \
+        .select("key", "component", "band", "bucket", "part",
+                F.least("part", "against").alias("low"), F.greatest("part", "against").alias("high"))
+    return (work.join(grams, "key").groupBy("band", "bucket", "low", "high")
+            .applyInArrow(lambda members: link_groups(members, rarity, similarity), "a long, b long"))
+
+
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Groups of documents with a weighted Jaccard similarity of at least ``similarity``.
 
@@ -209,6 +283,8 @@ def grouped_rows(rows: DataFrame, similarity: float) -> DataFrame:
                    .select("key", "grams"), "candidate-shingles")
     sides = pairs.join(grams.toDF("a", "a_grams"), "a").join(grams.toDF("b", "b_grams"), "b")
     member = components(_similar(sides, rarity, similarity))
+    more = _links_between_groups(met, member, grams, rarity, similarity)
+    member = components(member.toDF("a", "b").union(more))
 
     group = (sets.select("row", "key").join(classes.select("key", "copies"), "key")
              .join(member.withColumnRenamed("node", "key"), "key", "left")

@@ -8,10 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from logloom.llm import near_texts
 from logloom.llm.decontamination import contaminated_passages
 from logloom.llm.language import codewords, fit_languages, identify_languages
 from logloom.llm.near_texts import near_duplicates
@@ -181,6 +183,37 @@ def test_near_copies_share_a_group_and_others_do_not(spark):
     assert sum(r.kept for r in found if r.doc_id in (4, 5)) == 1
 
 
+def test_a_drifting_text_stays_one_group(spark, monkeypatch):
+    """Each text is like the next ones, but the first and the last share nothing."""
+    monkeypatch.setattr(near_texts, "BLOCK_BYTES", 5000)
+    words = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(words[4 * i:4 * i + 200])) for i in range(100)]
+    assert {r.group_id for r in near_duplicates(_table(spark, rows)).collect()} == {0}
+
+
+@pytest.mark.parametrize("high", [0, 1])
+def test_groups_are_linked_as_by_comparing_all_pairs(high):
+    pick = random.Random(4)
+    base = [pick.sample(range(1 << 32), 40) for _ in range(5)]
+    sets = [sorted(pick.choice(base)[:pick.randint(30, 40)] + pick.sample(range(1 << 32), pick.randint(0, 4)))
+            for _ in range(60)]
+    part = [i % 2 if high else 0 for i in range(60)]
+    members = pa.table({"key": range(60), "component": range(60), "part": part, "low": [0] * 60, "high": [high] * 60,
+                        "grams": [np.array(s, "<u4").tobytes() for s in sets]})
+    found = near_texts.link_groups(members, np.ones(1 << near_texts.BUCKET_BITS), 0.8).to_pylist()
+
+    def groups(links):
+        of = list(range(60))
+        for a, b in links:
+            of = [of[a] if g == of[b] else g for g in of]
+        return {frozenset(i for i in range(60) if of[i] == g) for g in of}
+
+    alike = [(a, b) for a in range(60) for b in range(a) if (part[a] != part[b] or not high)
+             and len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})]
+    assert groups((r["a"], r["b"]) for r in found) == groups(alike)
+    assert len(groups(alike)) < 60
+
+
 def test_scores_follow_the_unigram_formula_and_use_context(spark):
     rows = ODD + [(100 + i, "the cat sat on the mat " * 3 + f"n{i}") for i in range(200)]
     learn = F.col("doc_id") % 3 != 0
