@@ -26,6 +26,7 @@ LOGIN = "2"
 LOGOUT = "3"
 LEVEL_UP = "4"
 ITEM_USE = "11"
+PURCHASE = "12"
 
 
 def event_name(code: Column) -> Column:

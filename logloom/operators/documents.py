@@ -24,3 +24,17 @@ def matching_docs(docs: DataFrame, access_type: int, lo: int, hi: int) -> DataFr
 
 def count_matching(docs: DataFrame, access_type: int, lo: int, hi: int) -> DataFrame:
     return access_matches(docs, access_type, lo, hi).agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def access_by_type(docs: DataFrame, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """``type, docs, clients, urls`` of the documents with ``lo <= access.time <= hi``.
+
+    A bound left out does not apply; without both, documents without a time count too.
+    """
+    if lo is not None:
+        docs = docs.where(F.col("access.time") >= lo)
+    if hi is not None:
+        docs = docs.where(F.col("access.time") <= hi)
+    return docs.groupBy(F.col("access.type").alias("type")).agg(
+        F.count(F.lit(1)).alias("docs"), F.count_distinct("client_ip").alias("clients"),
+        F.count_distinct("url").alias("urls"))

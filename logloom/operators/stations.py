@@ -8,9 +8,9 @@ free aggregate.  Unpaired rows are not corrected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from logloom.functions.times import compact_time
+from logloom.functions.times import compact_time, utc_date
 from logloom.operators.joins import bounded_broadcast
 from logloom.operators.ranking import rank_within_groups, top_k_per_group
 
@@ -81,3 +81,24 @@ def rank_stations(dwell: DataFrame) -> DataFrame:
     """Full ranking of every subscriber's stations."""
     return rank_within_groups(dwell, ["mobile"], dwell_order()) \
         .select("mobile", "station", "dwell", "rank")
+
+
+def station_flows(entries: DataFrame) -> DataFrame:
+    """``from_station, to_station, moves, mobiles`` from ``mobile, ts, station`` of enters.
+
+    Neighbouring enters are found within each day of a mobile, and between its days from
+    one row per day, so a mobile with very many lines is spread over its days.
+    """
+    dated = entries.withColumn("day", utc_date(F.col("ts")))
+    place = F.struct("ts", "station")
+    within = dated.select("mobile", F.lag("station").over(
+        Window.partitionBy("mobile", "day").orderBy("ts", "station")).alias("from_station"),
+        F.col("station").alias("to_station"))
+    ends = dated.groupBy("mobile", "day").agg(F.min(place).getField("station").alias("to_station"),
+                                              F.max(place).getField("station").alias("last"))
+    between = ends.select("mobile", F.lag("last").over(
+        Window.partitionBy("mobile").orderBy("day")).alias("from_station"), "to_station")
+    moves = (within.union(between).where("from_station != to_station")
+             .groupBy("from_station", "to_station", "mobile").agg(F.count(F.lit(1)).alias("n")))
+    return moves.groupBy("from_station", "to_station").agg(
+        F.sum("n").alias("moves"), F.count("mobile").alias("mobiles"))

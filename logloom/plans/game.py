@@ -166,6 +166,16 @@ def game_kpi_report(spark: SparkSession, base_dir: str, url: str = LOCAL_DB_URL,
     return stored_rows
 
 
+def daily_user_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which active users are new, kept or returned per game and day, and how many lapsed."""
+    return kpi.user_growth(kpi.activity_rollup(with_game_zone(game_events(spark, base_dir)), ["game"]))
+
+
+def player_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many registered users go on to level up and then to buy an item."""
+    return kpi.player_funnel(with_game_zone(_events(spark, base_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating each job's result.
 
@@ -283,3 +293,39 @@ HOURLY_ACTIVE_USERS_SQL = "WITH " + GAME_EVENTS_SQL + """
 SELECT game AS gamename, zone, date_trunc('hour', ts) AS hour, count(DISTINCT "user")::BIGINT AS users
 FROM ev GROUP BY ALL
 """
+DAILY_USER_GROWTH_SQL = "WITH " + GAME_EVENTS_SQL + """
+, active AS (SELECT DISTINCT game, day, "user" FROM ev WHERE event_type IN ('1', '2')),
+spans AS (
+  SELECT game, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM active GROUP BY game),
+firsts AS (SELECT game, "user", min(day) AS first_day FROM active GROUP BY game, "user"),
+today AS (
+  SELECT a.game, a.day, count(*) AS active, count(*) FILTER (WHERE f.first_day = a.day) AS first_seen,
+         count(y."user") AS kept
+  FROM active a
+  JOIN firsts f ON f.game IS NOT DISTINCT FROM a.game AND f."user" = a."user"
+  LEFT JOIN active y ON y.game IS NOT DISTINCT FROM a.game AND y."user" = a."user" AND y.day = a.day - 1
+  GROUP BY a.game, a.day)
+SELECT s.game, s.day, coalesce(t.active, 0)::BIGINT AS active, coalesce(t.first_seen, 0)::BIGINT AS first_seen,
+       coalesce(t.kept, 0)::BIGINT AS kept, coalesce(t.active - t.first_seen - t.kept, 0)::BIGINT AS returned,
+       (coalesce(y.active, 0) - coalesce(t.kept, 0))::BIGINT AS lapsed
+FROM spans s
+LEFT JOIN today t ON t.game IS NOT DISTINCT FROM s.game AND t.day = s.day
+LEFT JOIN today y ON y.game IS NOT DISTINCT FROM s.game AND y.day = s.day - 1
+"""
+PLAYER_FUNNEL_SQL = "WITH " + GAME_EVENTS_SQL + """
+, starts AS (SELECT game, zone, "user", min(ts) AS ts FROM ev WHERE event_type = '1' GROUP BY ALL),
+levels AS (
+  SELECT s.game, s.zone, s."user", min(e.ts) AS ts FROM starts s JOIN ev e
+    ON e.game IS NOT DISTINCT FROM s.game AND e.zone IS NOT DISTINCT FROM s.zone AND e."user" = s."user"
+   AND e.event_type = '4' AND e.ts >= s.ts GROUP BY ALL),
+buyers AS (
+  SELECT DISTINCT l.game, l.zone, l."user" FROM levels l JOIN ev e
+    ON e.game IS NOT DISTINCT FROM l.game AND e.zone IS NOT DISTINCT FROM l.zone AND e."user" = l."user"
+   AND e.event_type = '12' AND e.ts >= l.ts),
+steps AS (SELECT game, zone, 1 AS step FROM starts UNION ALL SELECT game, zone, 2 FROM levels
+          UNION ALL SELECT game, zone, 3 FROM buyers)
+SELECT game, zone, count(*) FILTER (WHERE step = 1)::BIGINT AS registered,
+       count(*) FILTER (WHERE step = 2)::BIGINT AS levelled_up, count(*) FILTER (WHERE step = 3)::BIGINT AS purchased
+FROM steps GROUP BY game, zone
+"""

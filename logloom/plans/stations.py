@@ -87,6 +87,14 @@ def top_stations_with_coords(spark: SparkSession, base_dir: str, k: int = 2,
     return top
 
 
+def station_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves of subscribers between stations: the network's origin-destination table."""
+    log = layouts.parse_station_log(lines(spark, base_dir, "station_lines"), keep_time_text=True).rows
+    entries = log.where(F.col("flag") == ops.ENTER_FLAG).select(
+        "mobile", compact_time(F.col("time_text")).alias("ts"), "station")
+    return ops.station_flows(entries.where("ts is not null"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating each job's result.
 
@@ -152,3 +160,15 @@ STATION_FOOTFALL_SQL = "WITH " + STATION_LOG_SQL + """
 SELECT station, day, count(*)::BIGINT AS entries, count(DISTINCT mobile)::BIGINT AS mobiles
 FROM entries WHERE day IS NOT NULL GROUP BY station, day
 """
+STATION_FLOWS_SQL = """
+WITH f AS (SELECT string_split(value, ',') AS f FROM station_lines),
+entries AS (
+  SELECT f[1] AS mobile, f[3] AS station, try_strptime(f[2], '%Y%m%d%H%M%S') AS ts
+  FROM f WHERE len(f) >= 4 AND f[4] = '1' AND regexp_matches(f[2], '^[0-9]{14}$')),
+pairs AS (
+  SELECT mobile, lag(station) OVER (PARTITION BY mobile ORDER BY ts, station) AS from_station,
+         station AS to_station
+  FROM entries WHERE ts IS NOT NULL)
+SELECT from_station, to_station, count(*)::BIGINT AS moves, count(DISTINCT mobile)::BIGINT AS mobiles
+FROM pairs WHERE from_station != to_station GROUP BY from_station, to_station
+"""

@@ -47,6 +47,12 @@ def sort_by_score_age(spark: SparkSession, base_dir: str) -> DataFrame:
     return sort_multi_key(profiles, order, "pos").select("pos", "id", "name", "score", "age")
 
 
+def access_by_type_in_range(spark: SparkSession, base_dir: str, lo: int | None = ACCESS_LO,
+                            hi: int | None = ACCESS_HI) -> DataFrame:
+    """Documents, clients and URLs per access type; no bounds take the whole index."""
+    return documents.access_by_type(_access_docs(spark, base_dir), lo, hi)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating each job's result.
 
@@ -67,3 +73,8 @@ SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, age ASC NULLS LAST, id
        id, name, score, age
 FROM profiles
 """
+ACCESS_BY_TYPE_SQL = f"""
+SELECT access.type AS type, count(*)::BIGINT AS docs, count(DISTINCT client_ip)::BIGINT AS clients,
+       count(DISTINCT url)::BIGINT AS urls
+FROM access_docs WHERE access.time BETWEEN {ACCESS_LO} AND {ACCESS_HI} GROUP BY access.type
+"""
