@@ -117,6 +117,7 @@ def sample_bands(index: np.ndarray, gram: np.ndarray, weight: np.ndarray) -> np.
     first = np.flatnonzero(np.append(True, np.diff(index) != 0))
     log_weight = np.log(weight).astype(np.float32)
     least = np.full((BANDS * ROWS, len(first)), np.iinfo(np.uint64).max, np.uint64)
+    place = np.arange(_STEP, dtype=np.uint64)
     # steps of bounded size; a long set is sampled over several
     for low in range(0, len(gram), _STEP):
         part = slice(low, low + _STEP)
@@ -132,11 +133,13 @@ def sample_bands(index: np.ndarray, gram: np.ndarray, weight: np.ndarray) -> np.
             shift = (bits >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.float32) / np.float32(65536)
             level = np.floor(log_weight[part] / r + shift)
             value = c - r * (level - shift + 1)
-            # floats in an order that unsigned integers keep, before what was drawn
+            # floats in an order that unsigned integers keep, before the place that drew them
             key = value.view(np.int32)
-            key = np.where(key < 0, ~key, key | np.int32(-1 << 31)).view(np.uint32).astype(np.uint64)
-            drawn = (bits ^ mix(level.astype(np.int64).view(np.uint64))) & np.uint64(0xFFFFFFFF)
-            best = np.minimum.reduceat(key << np.uint64(32) | drawn, cuts)
+            key = (key ^ (key >> np.int32(31) | np.int32(-1 << 31))).view(np.uint32).astype(np.uint64)
+            best = np.minimum.reduceat(key << np.uint64(32) | place[:len(key)], cuts)
+            at = (best & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            drawn = (bits[at] ^ mix(level[at].astype(np.int64).view(np.uint64))) & np.uint64(0xFFFFFFFF)
+            best = best >> np.uint64(32) << np.uint64(32) | drawn
             least[k, own[cuts]] = np.minimum(least[k, own[cuts]], best)
     drawn = mix(least & np.uint64(0xFFFFFFFF)).reshape(BANDS, ROWS, -1)
     return mix(drawn[:, 0] * np.uint64(3) + drawn[:, 1] * np.uint64(5) + drawn[:, 2] * np.uint64(7)).T
