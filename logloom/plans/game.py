@@ -11,12 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from logloom.functions.text import composite_key
 from logloom.operators import filters, kpi
 from logloom.operators.enrich import with_day_bounds, with_event_name
+from logloom.operators.intervals import paired_intervals
 from logloom.plans.common import LOCAL_DB_URL, lines, materialize, store_parsed, stable
 from logloom.session import scratch_path
 from logloom.sinks import jdbc
+from logloom.sinks.kv import KeyedParquetStore, KeyValueStore
 from logloom.sources import layouts
+from logloom.sources.tables import stream_table
+from logloom.streaming.runner import run_available, skip_empty
 
 DEFAULT_DAY = datetime.date(2026, 3, 2)
 DEFAULT_START = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
@@ -176,6 +181,39 @@ def player_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.player_funnel(with_game_zone(_events(spark, base_dir)))
 
 
+def game_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Play sessions per game, zone and user: each login, with the logout if that comes next."""
+    events = with_game_zone(_events(spark, base_dir)).where(F.col("event_type").isin("1", "2", "3"))
+    keys = ["game", "zone", "user"]
+    sessions = paired_intervals(events.select(*keys, "ts", (F.col("event_type") != "3").alias("opens")), keys)
+    return sessions.select(*keys, F.col("start").alias("login_ts"), F.col("end").alias("logout_ts"),
+                           (F.unix_seconds("end") - F.unix_seconds("start")).alias("seconds"))
+
+
+def last_seen_stream(log_lines: DataFrame) -> DataFrame:
+    """Each player's latest event, from a stream of ``line_id, path, value``.
+
+    The state is one row per player, so neither late nor repeated lines replace a newer event.
+    """
+    events = with_game_zone(layouts.parse_game_log(log_lines).rows)
+    latest = F.max(F.struct("ts", "line_id", "event_type", "ip")).alias("latest")
+    return events.groupBy("game", "zone", "user").agg(latest).select(
+        composite_key(F.col("game"), F.col("zone"), F.col("user")).alias("player_key"),
+        F.col("latest.ts").alias("last_ts"), "latest.event_type", "latest.ip")
+
+
+def player_last_seen(spark: SparkSession, base_dir: str, store: KeyValueStore | None = None,
+                     checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Every player's latest event in a keyed store for live lookups, kept up from the log stream."""
+    store = store or KeyedParquetStore(
+        scratch_path(spark, "store/player_last_seen"), ["player_key"],
+        schema="player_key string, last_ts timestamp, event_type string, ip string")
+    stream = stream_table(spark, base_dir, "game_lines", files_per_batch).select("line_id", "path", "value")
+    run_available(last_seen_stream(stream), skip_empty(store.upsert),
+                  checkpoint or scratch_path(spark, "checkpoints/player_last_seen"))
+    return store.read(spark).select("player_key", "last_ts", "event_type", "ip")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating each job's result.
 
@@ -329,3 +367,20 @@ SELECT game, zone, count(*) FILTER (WHERE step = 1)::BIGINT AS registered,
        count(*) FILTER (WHERE step = 2)::BIGINT AS levelled_up, count(*) FILTER (WHERE step = 3)::BIGINT AS purchased
 FROM steps GROUP BY game, zone
 """
+GAME_SESSIONS_SQL = "WITH " + GAME_EVENTS_SQL + """
+, moments AS (
+  SELECT DISTINCT string_split(path, '/')[4] AS game, string_split(path, '/')[5] AS zone, "user", ts,
+         event_type <> '3' AS opens
+  FROM ev WHERE event_type IN ('1', '2', '3')),
+paired AS (
+  SELECT *, lead(ts) OVER w AS next_ts, lead(opens) OVER w AS next_opens
+  FROM moments WINDOW w AS (PARTITION BY game, zone, "user" ORDER BY ts, opens))
+SELECT game, zone, "user", ts AS login_ts, CASE WHEN NOT next_opens THEN next_ts END AS logout_ts,
+       CASE WHEN NOT next_opens THEN epoch_ms(next_ts) // 1000 - epoch_ms(ts) // 1000 END AS seconds
+FROM paired WHERE opens
+"""
+PLAYER_LAST_SEEN_SQL = "WITH " + GAME_EVENTS_SQL + """
+SELECT string_split(path, '/')[4] || '_' || string_split(path, '/')[5] || '_' || "user" AS player_key,
+       ts AS last_ts, event_type, ip
+FROM ev QUALIFY row_number() OVER (PARTITION BY player_key ORDER BY ts DESC, line_id DESC) = 1
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.functions.times import compact_time, utc_date
 from logloom.operators import stations as ops
+from logloom.operators.intervals import paired_intervals, peak_load
 from logloom.plans.common import lines, materialize, store_parsed
 from logloom.session import scratch_path
 from logloom.sinks.text import write_text
@@ -95,6 +96,18 @@ def station_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.station_flows(entries.where("ts is not null"))
 
 
+def station_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The greatest number of subscribers present at once at each station, for capacity planning.
+
+    A stay runs from an enter to the leave that follows it; other lines are ignored.
+    """
+    log = layouts.parse_station_log(lines(spark, base_dir, "station_lines"), keep_time_text=True).rows
+    events = log.select("mobile", "station", compact_time(F.col("time_text")).alias("ts"),
+                        (F.col("flag") == ops.ENTER_FLAG).alias("opens")).where("ts is not null")
+    stays = paired_intervals(events, ["mobile", "station"]).where("end is not null")
+    return peak_load(stays, "station").withColumnRenamed("intervals", "stays")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating each job's result.
 
@@ -172,3 +185,22 @@ pairs AS (
 SELECT from_station, to_station, count(*)::BIGINT AS moves, count(DISTINCT mobile)::BIGINT AS mobiles
 FROM pairs WHERE from_station != to_station GROUP BY from_station, to_station
 """
+STATION_PEAK_LOAD_SQL = """
+WITH f AS (SELECT string_split(value, ',') AS f FROM station_lines),
+log AS (
+  SELECT DISTINCT f[1] AS mobile, f[3] AS station, f[4] = '1' AS enters, try_strptime(f[2], '%Y%m%d%H%M%S') AS ts
+  FROM f WHERE len(f) >= 4 AND regexp_matches(f[2], '^[0-9]{14}$')),
+paired AS (
+  SELECT station, ts, enters, lead(ts) OVER w AS next_ts, lead(enters) OVER w AS next_enters
+  FROM log WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY mobile, station ORDER BY ts, enters)),
+stays AS (SELECT station, ts AS start, next_ts AS stop FROM paired WHERE enters AND NOT next_enters),
+changes AS (
+  SELECT station, ts, sum(n) AS n FROM (
+    SELECT station, start AS ts, 1 AS n FROM stays UNION ALL SELECT station, stop, -1 FROM stays) GROUP BY ALL),
+levels AS (SELECT station, ts, sum(n) OVER (PARTITION BY station ORDER BY ts) AS level FROM changes),
+tops AS (
+  SELECT station, level, ts FROM levels
+  QUALIFY row_number() OVER (PARTITION BY station ORDER BY level DESC, ts) = 1)
+SELECT station, count(*)::BIGINT AS stays, any_value(level)::BIGINT AS peak, any_value(tops.ts) AS peak_start
+FROM stays JOIN tops USING (station) GROUP BY station
+"""
