@@ -1,10 +1,13 @@
 """Shards of equal load by vector bin packing.
 
-Rows are packed in parts.  A part holds whole groups of equal texts, or a piece of
-one group that is too large for a part.  There are a fixed number of parts however
-many documents there are, so the packing itself runs on the driver over a bounded
-list: the largest part first, each to the shard where the dot product of its load
+Rows are packed in parts.  A part holds many small groups of equal texts, or one large
+group; only a group that exceeds a shard's fair share is packed in pieces.  The number of
+parts is bounded however many documents there are, so the packing itself runs on the
+driver: the largest part first, each to the shard where the dot product of its load
 (bytes, tokens, rows) with the shard's free capacity is highest.
+
+The rows of a large group are numbered piece by piece, also where these share a shard, so
+that no task has to order a whole group.
 """
 
 from __future__ import annotations
@@ -41,8 +44,8 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
 
     Returns ``doc_id, size`` (UTF-8 bytes of the text and ``ROW_BYTES`` for the
     rest of the row), ``tokens`` (words), ``text_crc32``, ``shard`` and ``slot``,
-    the row's place in its shard from 0.  Equal texts stay together unless
-    they exceed a part.  A null text has no bytes; repeated rows are placed each; an
+    the row's place in its shard from 0.  Equal texts lie in one shard unless they
+    exceed its fair share of all bytes, tokens or rows.  A null text has no bytes; repeated rows are placed each; an
     empty table gives no rows; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -54,17 +57,22 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     total = rows.agg(*[F.sum(c).alias(c) for c in LOADS]).first()
     # each of these groups has at least 1 / PARTS of a load: no more than 3 * PARTS of them
     share = F.greatest(*[F.sum(c) / max(total[c] or 0, 1) for c in LOADS])
-    large = (rows.groupBy("group").agg(F.ceil(share * PARTS).alias("pieces"))
+    large = (rows.groupBy("group").agg(F.ceil(share * PARTS).alias("pieces"),
+                                       (share * shards > 1).alias("split"))
              .where("pieces > 1"))
     placed = (rows.join(F.broadcast(large), "group", "left")
               .withColumn("part", F.when(F.col("pieces").isNull(), F.pmod("group", F.lit(PARTS)))
                           .otherwise(F.col("group")))
               .withColumn("piece", F.when(F.col("pieces").isNull(), F.lit(-1))
                           .otherwise(F.pmod(F.xxhash64("row"), "pieces")))
+              .withColumn("split", F.coalesce("split", F.lit(False)))
               .drop("pieces", "group"))
-    parts = placed.groupBy("part", "piece").agg(*[F.sum(c).alias(c) for c in LOADS]).toPandas()
+    parts = (placed.groupBy("part", "piece")
+             .agg(*[F.sum(c).alias(c) for c in LOADS], F.first("split").alias("split")).toPandas())
     parts = parts.sort_values(["part", "piece"], ignore_index=True)
-    parts["shard"] = assign_parts(parts[LOADS].to_numpy(float), shards)
+    # small groups have the piece -1, and a large one that stays whole counts as its piece 0
+    together = parts.groupby(["part", parts["piece"].where(parts["split"], parts["piece"].clip(upper=0))])
+    parts["shard"] = assign_parts(together[LOADS].sum().to_numpy(float), shards)[together.ngroup()]
     parts["before"] = parts.groupby("shard")["rows"].cumsum() - parts["rows"]
     where = documents.sparkSession.createDataFrame(
         parts[["part", "piece", "shard", "before"]].astype("int64"),

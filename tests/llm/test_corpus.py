@@ -265,6 +265,17 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_equal_texts_share_a_shard_unless_they_exceed_it(spark):
+    pick = random.Random(13)
+    words = [" ".join(pick.choices(WORDS, k=20)) + f" {g}" for g in range(60)]
+    rows = [(i, words[i % 60]) for i in range(1800)] + [(5000 + i, "many copies") for i in range(3000)]
+    shards = {}
+    for r in shard_documents(_table(spark, rows), 7).collect():
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+    assert len(shards.pop(zlib.crc32(b"many copies"))) > 1
+    assert len(shards) == 60 and all(len(s) == 1 for s in shards.values())
+
+
 def test_vector_links_match_all_pairs(spark):
     random_ = np.random.default_rng(11)
     centres = random_.normal(size=(40, 8))
