@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logloom.llm import near_texts
+from logloom.llm import near_texts, scoring
 from logloom.llm.decontamination import contaminated_passages
 from logloom.llm.language import codewords, fit_languages, identify_languages
 from logloom.llm.near_texts import near_duplicates
@@ -230,6 +230,19 @@ def test_scores_follow_the_unigram_formula_and_use_context(spark):
     assert all(r.score > r.base_score for r in held_out)
 
 
+def test_a_word_is_foretold_from_far_before_it(spark, monkeypatch):
+    pick = random.Random(14)
+    noise = lambda n: [f"n{pick.randrange(3000)}" for _ in range(n)]
+    rows = [(i, " ".join([*noise(9), f"k{i % 2}", "a", "b", "c", "d", "e", f"v{i % 2}"])) for i in range(600)]
+    rows += [(1000, "k0 a b c d e v0"), (1001, "k0 a b c d e v1")]
+    scores = lambda: {r.doc_id: r.score for r in score_texts(_table(spark, rows), F.col("doc_id") < 1000).collect()}
+    got = scores()
+    assert got[1000] - got[1001] > 2
+    # terms that are joined count as much as those sent to every task
+    monkeypatch.setattr(scoring, "COMMON_TERMS", 5)
+    assert scores() == pytest.approx(got)
+
+
 def test_edited_benchmark_items_are_found(spark):
     pick = random.Random(9)
     vocabulary = [f"w{i}" for i in range(500)]
