@@ -26,9 +26,14 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is ambiguous."""
+    """Drop documents without letters and those whose language is ambiguous.
+
+    Without any labelled text to learn languages from, only those without letters go.
+    """
     rows = docs.select(F.struct("*").alias("document"), F.col("text"))
     model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify_languages(rows, model).where("lang_pred != 'und' and not ambiguous") \
         .select("document.*")
 

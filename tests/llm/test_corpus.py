@@ -321,6 +321,16 @@ def test_empty_tables_give_no_rows(spark, documents, scratch):
         assert result.count() == 0
 
 
+def test_documents_without_language_labels_are_kept(spark, documents):
+    import corpus_pipeline
+
+    unlabelled = documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_language(spark, unlabelled, "")
+    assert kept.columns == unlabelled.columns
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(
+        i for i, t in made_up_texts() if any(map(str.isalpha, t or "")))
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, scratch, data_root):
     import corpus_pipeline
 
