@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logloom.llm.rows import read_rows, texts
+from logloom.llm.rows import read_rows, stored, texts
 from logloom.llm.words import Words, hash_ranges, slices, split_words, window_starts
 
 SEED = 3
@@ -109,15 +109,18 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame,
     other columns are ignored.
 
     The items are sent to all tasks in blocks of at most ``BLOCK_BYTES`` on average,
-    and every block is held against all documents.
+    and every block is held against all documents.  Where there are several, each one's
+    result is stored before the next is fetched, so the driver holds one block at a time.
     """
     items = texts(benchmark, "item_id").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     found = None
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
-        hits = _against(texts(documents), part.combine_chunks(), similarity)
+        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
+        hits = _against(texts(documents), part.toArrow().combine_chunks(), similarity)
+        if blocks > 1:
+            hits = stored(hits, "leaks")
         found = hits if found is None else found.union(hits)
     return found
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logloom.llm import near_texts, scoring
+from logloom.llm import decontamination, near_texts, scoring
 from logloom.llm.decontamination import contaminated_passages
 from logloom.llm.language import codewords, fit_languages, identify_languages
 from logloom.llm.near_texts import near_duplicates
@@ -278,6 +278,17 @@ def test_shards_are_even_and_gapless(spark):
     assert max(sizes.values()) < 1.02 * min(sizes.values())
 
 
+def test_benchmark_blocks_are_stored_one_by_one(spark, monkeypatch):
+    items = [(i, " ".join(f"b{i}w{k}" for k in range(12))) for i in range(8)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    names, stored = [], decontamination.stored
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(decontamination, "stored", lambda df, name: names.append(name) or stored(df, name))
+    found = contaminated_passages(_table(spark, items), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+    assert len(names) == sum(len(t) for _, t in items) // 300 + 1
+
+
 def test_equal_texts_share_a_shard_unless_they_exceed_it(spark):
     pick = random.Random(13)
     words = [" ".join(pick.choices(WORDS, k=20)) + f" {g}" for g in range(60)]
