@@ -33,7 +33,8 @@ from logloom.llm.words import slices
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 STRETCH = 512
-MEMO_ENTRIES = 1_000_000
+SLICE_BYTES = 1 << 20
+MEMO_ENTRIES = 250_000
 # both tokenizers start a new token at a blank that follows one of these characters
 _CUT = re.compile("(?<=[!-~À-߿]) (?!\\Z)")
 
@@ -193,7 +194,7 @@ def _blocks(documents: DataFrame, byte_vocabulary: str, piece_model: str, shown)
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, digits = _tokenizers(byte_vocabulary, piece_model)
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             (a_ids, a_end, a_first), (b_ids, b_end, b_first) = pair.encode(batch.column("text").to_pylist())
             a, b, cuts_a, cuts_b = merge(a_end, a_first, b_end)
             first_group = np.searchsorted(cuts_a, a_first, "right")
