@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logloom.functions.times import compact_time, utc_date
 from logloom.operators import stations as ops
 from logloom.operators.intervals import paired_intervals, peak_load
+from logloom.operators.overlaps import clashes
 from logloom.plans.common import lines, materialize, store_parsed
 from logloom.session import scratch_path
 from logloom.sinks.text import write_text
@@ -96,16 +97,22 @@ def station_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.station_flows(entries.where("ts is not null"))
 
 
-def station_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The greatest number of subscribers present at once at each station, for capacity planning.
-
-    A stay runs from an enter to the leave that follows it; other lines are ignored.
-    """
+def _stays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``mobile, station, start, end`` from each enter to the leave that comes next; other lines are ignored."""
     log = layouts.parse_station_log(lines(spark, base_dir, "station_lines"), keep_time_text=True).rows
     events = log.select("mobile", "station", compact_time(F.col("time_text")).alias("ts"),
                         (F.col("flag") == ops.ENTER_FLAG).alias("opens")).where("ts is not null")
-    stays = paired_intervals(events, ["mobile", "station"]).where("end is not null")
-    return peak_load(stays, "station").withColumnRenamed("intervals", "stays")
+    return paired_intervals(events, ["mobile", "station"]).where("end is not null")
+
+
+def station_peak_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The greatest number of subscribers present at once at each station, for capacity planning."""
+    return peak_load(_stays(spark, base_dir), "station").withColumnRenamed("intervals", "stays")
+
+
+def double_presence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers who are at two stations at once, a sign of cloned SIM cards."""
+    return clashes(_stays(spark, base_dir), "mobile", "station").withColumnRenamed("pairs", "station_pairs")
 
 
 # ---------------------------------------------------------------------------
@@ -204,3 +211,20 @@ tops AS (
 SELECT station, count(*)::BIGINT AS stays, any_value(level)::BIGINT AS peak, any_value(tops.ts) AS peak_start
 FROM stays JOIN tops USING (station) GROUP BY station
 """
+DOUBLE_PRESENCE_SQL = """
+WITH f AS (SELECT string_split(value, ',') AS f FROM station_lines),
+log AS (
+  SELECT DISTINCT f[1] AS mobile, f[3] AS station, f[4] = '1' AS enters, try_strptime(f[2], '%Y%m%d%H%M%S') AS ts
+  FROM f WHERE len(f) >= 4 AND regexp_matches(f[2], '^[0-9]{14}$')),
+paired AS (
+  SELECT mobile, station, ts, enters, lead(ts) OVER w AS next_ts, lead(enters) OVER w AS next_enters
+  FROM log WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY mobile, station ORDER BY ts, enters)),
+stays AS (SELECT mobile, station, ts AS start, next_ts AS stop FROM paired WHERE enters AND NOT next_enters),
+pairs AS (
+  SELECT a.mobile, a.station AS one, b.station AS other, greatest(a.start, b.start) AS start,
+         least(a.stop, b.stop) AS stop
+  FROM stays a JOIN stays b ON a.mobile = b.mobile AND a.station < b.station AND a.start < b.stop AND b.start < a.stop)
+SELECT mobile, count(*)::BIGINT AS clashes, count(DISTINCT (one, other))::BIGINT AS station_pairs,
+       min(start) AS first_clash, max(epoch_ms(stop) // 1000 - epoch_ms(start) // 1000)::BIGINT AS longest_seconds
+FROM pairs GROUP BY mobile
+"""

@@ -113,6 +113,20 @@ def gateway_addresses(lines: DataFrame) -> DataFrame:
     return df.where(F.size("_f") >= 2).select("line_id", field(F.col("_f"), 1).alias("ip"))
 
 
+def gateway_traffic(lines: DataFrame) -> DataFrame:
+    """``host, ts, bytes`` of gateway lines with a real time, a host and a size of up to 12 digits.
+
+    Hosts are given in lower case; only ASCII letters change.
+    """
+    df = bind(lines.select("value"), fields(F.col("value"), PIPE).alias("_f"))
+    host, size = field(F.col("_f"), 2), field(F.col("_f"), 5)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return df.select(F.translate(host, letters, letters.lower()).alias("host"),
+                     compact_time(field(F.col("_f"), 0)).alias("ts"),
+                     F.when(size.rlike(r"^[0-9]{1,12}\z"), size.try_cast("bigint")).alias("bytes")
+                     ).where("host != '' AND ts IS NOT NULL AND bytes IS NOT NULL")
+
+
 # ---------------------------------------------------------------- IP range table
 def parse_ip_rules(lines: DataFrame) -> Parsed:
     """Pipe layout of 15 fields; 2 start_num, 3 end_num, 6 province, 7 city, 9 ISP.
