@@ -13,10 +13,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def joined_runs(runs: Sequence[tuple[int, int]], silence: int) -> list[tuple[int, int]]:
     """Join ``(first, last)`` runs that lie at most ``silence`` apart."""
     joined: list[tuple[int, int]] = []
@@ -70,7 +66,7 @@ def silences(events: DataFrame, keys: Sequence[str], seconds: int, lateness: str
 
     ``events`` is a stream of ``keys`` (strings) and ``ts`` in whole seconds.  A row comes as soon
     as the stream holds an event of any key more than ``seconds`` later, and ``lateness`` has
-    passed.  The session needs the RocksDB state store (``STATE_STORE``).
+    passed.  Start it within ``rocksdb_state``.
     """
     keys = list(keys)
     output = ", ".join(f"`{k}` string" for k in keys) + ", second long"

@@ -65,12 +65,35 @@ def test_stores_hold_alerts_and_accounts_only(spark, base, scratch):
         (r.alert_key, str(r.avg_gap_ms)) for r in expected.collect()}
 
     accounts = KeyedParquetStore(f"{scratch}/accounts", ["account"], "account string, value string")
-    items.rapid_use_blocklist(spark, base, f"{scratch}/w2", f"{scratch}/c2", store=accounts,
+    items.rapid_use_blocklist(spark, base, f"{scratch}/c2", store=accounts,
                               records=_scattered(spark, records, f"{scratch}/in2", "offset"))
     listed = {(r.user, "") for r in ops.rapid_use_windows(uses, 30, 10).collect()}
     assert {tuple(r) for r in accounts.read(spark).collect()} == listed
 
 
+def test_batches_write_alerts_and_accounts_without_reading_them(spark, base, scratch, monkeypatch):
+    records = read_table(spark, base, "topic_records").where("topic = 'gamelogs'")
+    read, running = KeyedParquetStore.read, []
+
+    def run(stream, write, *args, **kwargs):
+        running.append(True)
+        run_available(stream, write, *args, **kwargs)
+        running.clear()
+
+    def read_after(store, session):
+        assert not running
+        return read(store, session)
+
+    monkeypatch.setattr(items, "run_available", run)
+    monkeypatch.setattr(KeyedParquetStore, "read", read_after)
+    stream = _scattered(spark, records, f"{scratch}/in", "offset")
+    uses = items.uses_of(records)
+    assert items.burst_alerts(spark, base, records=stream).count() == ops.burst_alerts(
+        ops.window_gap_stats(uses, 30, 20)).count()
+    assert items.rapid_use_blocklist(spark, base, records=stream).count() == ops.blocklist_entries(
+        ops.rapid_use_windows(uses, 30, 10)).count()
+
+
 def test_a_key_without_values_is_removed_and_compaction_changes_nothing(spark, scratch):
     store = KeyedParquetStore(f"{scratch}/kv", ["k"], "k string, v long")
     assert store.read(spark).count() == 0
