@@ -41,32 +41,32 @@ _STEP = 1 << 15
 
 
 def _shingles(documents: DataFrame) -> DataFrame:
-    """``row, key, grams``: sorted 32-bit shingle hashes of each text with words.
+    """``row, id, key, grams``: sorted 32-bit shingle hashes of each text.
 
-    ``key`` is equal for texts of equal words.  A text of fewer than ``SHINGLE`` words
-    has one shingle of all its words.
+    ``key`` is equal for texts of equal words, and null for a text without words.  A text of
+    fewer than ``SHINGLE`` words has one shingle of all its words.
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), fold=True)
-            size = np.diff(words.first)
-            some = np.flatnonzero(size)
-            count = np.maximum(size[some] - SHINGLE + 1, 1)
+            first, last = words.first[:-1], words.first[1:]
+            size = last - first
+            count = np.where(size, np.maximum(size - SHINGLE + 1, 1), 0)
             ends = np.cumsum(count)
-            text = np.repeat(np.arange(len(some)), count)
-            start = words.first[some][text] + np.arange(len(text)) - (ends - count)[text]
-            end = np.minimum(start + SHINGLE, words.first[1:][some][text])
+            text = np.repeat(np.arange(len(size)), count)
+            start = first[text] + np.arange(len(text)) - (ends - count)[text]
+            end = np.minimum(start + SHINGLE, last[text])
             gram = hash_ranges(words.hash, start, end) >> np.uint64(32)
             gram = np.sort(gram | (text.astype(np.uint64) << np.uint64(32))).astype("<u4")
             yield pa.RecordBatch.from_arrays([
-                batch.column("row").take(pa.array(some)),
-                pa.array(hash_ranges(words.hash, words.first[some], words.first[1:][some])
-                         .view(np.int64)),
-                pa.Array.from_buffers(pa.binary(), len(some), [
+                batch.column("row"), batch.column("id"),
+                pa.array(hash_ranges(words.hash, first, last).view(np.int64), mask=size == 0),
+                pa.Array.from_buffers(pa.binary(), len(size), [
                     None, pa.py_buffer(np.append(0, ends * 4).astype(np.int32)), pa.py_buffer(gram)]),
-            ], ["row", "key", "grams"])
+            ], ["row", "id", "key", "grams"])
 
-    return documents.mapInArrow(shingles, "row long, key long, grams binary")
+    return documents.select("row", "id", "text").mapInArrow(
+        shingles, "row long, id long, key long, grams binary")
 
 
 def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -260,8 +260,9 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> Dat
 
 def grouped_rows(rows: DataFrame, similarity: float) -> DataFrame:
     """``near_duplicates`` of ``id, text, row``, where ``row`` is unique; returned too."""
-    sets = stored(_shingles(rows.select("row", "text")), "shingles")
-    ids = stored(rows.select("row", "id"), "rows")
+    # one scan gives every row its number; a second one might split the files elsewhere
+    read = stored(_shingles(rows), "shingles")
+    sets, ids = read.where("key is not null").drop("id"), read.select("row", "id")
     rarity = shingle_rarity(sets, ids.count())
     classes = sets.groupBy("key").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"))
     bands = stored(_bands(sets, rarity).distinct(), "bands")

@@ -368,3 +368,23 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, scratch, data_r
     text = {r.doc_id: r.text for r in spark.read.parquet(f"{scratch}/4").collect()}
     assert text[5] == mail.replace("made.up@example.com", "[email]") and text[101] == clean[1][1]
     assert hashlib.sha256(text[102].encode()).digest() == hashlib.sha256(clean[2][1].encode()).digest()
+
+
+@pytest.mark.parametrize("stage", ["keep_one_of_each_group", "drop_benchmark_leaks"])
+def test_stages_keep_the_same_rows_when_files_are_split_otherwise(spark, scratch, data_root, stage):
+    import corpus_pipeline
+
+    base = os.path.join(data_root, "sf0.01")
+    spark.read.parquet(f"{base}/documents.parquet").repartition(7).write.parquet(f"{scratch}/docs")
+    kept, setting = [], "spark.sql.leafNodeDefaultParallelism"
+    try:
+        for before, after in [(4, 4), (4, 1), (1, 6)]:
+            spark.conf.set(setting, before)
+            docs = getattr(corpus_pipeline, stage)(spark, spark.read.parquet(f"{scratch}/docs"), base)
+            spark.conf.set(setting, after)
+            docs.write.parquet(f"{scratch}/kept{len(kept)}")
+            kept.append(spark.read.parquet(f"{scratch}/kept{len(kept)}").select(F.xxhash64("text")).collect())
+    finally:
+        spark.conf.unset(setting)
+    assert 0 < len(kept[0]) < 1000
+    assert all(Counter(rows) == Counter(kept[0]) for rows in kept)
