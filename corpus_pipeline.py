@@ -20,9 +20,12 @@ from logloom.llm.tokens import vocabulary_path
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Whole rows with a number of their own; ids may be null or repeat."""
-    return docs.select(F.struct("*").alias("document"),
-                       F.monotonically_increasing_id().alias("row"))
+    """Whole rows with a number of their own; ids may be null or repeat.
+
+    They are stored, since another scan of the same files may number them otherwise.
+    """
+    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
+                  "corpus/numbered")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
