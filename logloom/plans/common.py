@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logloom.session import scratch_path, work_dir
+from logloom.session import scratch_path, stable
 from logloom.sources.layouts import REJECT_PREFIX, Parsed
 from logloom.sources.tables import read_table
 
@@ -53,14 +53,3 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = scratch_path(spark, f"results/{job}")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def stable(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
-
-    Used for a reduced intermediate (a rollup) that several branches of a job
-    read, so that the raw input is scanned and parsed once; the files survive
-    lost executors.
-    """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -85,3 +85,16 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of a job."""
     return f"{work_dir(spark)}/logloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used for a reduced intermediate (a rollup) that several branches of a job
+    read, so that the raw input is scanned and parsed once; the files survive
+    lost executors.
+    """
+    folder = work_dir(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
