@@ -26,9 +26,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logloom.llm.components import components
 from logloom.llm.rows import read_rows, stored, texts
 from logloom.llm.words import hash_ranges, mix, slices, split_words, utf8
+from logloom.operators.components import components
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -294,8 +294,8 @@ def grouped_rows(rows: DataFrame, similarity: float) -> DataFrame:
              .join(member.withColumnRenamed("node", "key"), "key", "left")
              .select("row", "copies", F.coalesce("component", "key").alias("component")))
     placed = ids.join(group, "row", "left")
-    least = (placed.where("component is not null").groupBy("component")
-             .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least")))
+    least = stored(placed.where("component is not null").groupBy("component")
+                   .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("least")), "least-members")
     return placed.join(least, "component", "left").select(
         "row", F.col("id").alias("doc_id"), F.coalesce("least.id", "id").alias("group_id"),
         F.coalesce("copies", F.lit(1)).alias("copies"),

@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from logloom.llm.components import components
-from logloom.llm.rows import checkpointed, read_rows, stored
+from logloom.llm.rows import read_rows, stored
+from logloom.operators.components import components
+from logloom.session import stable
 
 COSINE = 0.9
 SAMPLE = 5000
-DIRECTIONS = 4
+DIRECTIONS = 8
 SEQUENCE = 4096
 _LEAF = 512
 
@@ -42,6 +43,12 @@ def principal_directions(classes: DataFrame, count: int = DIRECTIONS,
     return axes[:, :count]
 
 
+def _unit(vectors: pa.ListArray, length: int) -> np.ndarray:
+    """Vectors of one length as rows of length 1."""
+    rows = vectors.flatten().to_numpy().reshape(-1, length)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _far(a: np.ndarray, b: np.ndarray, reach: float) -> bool:
     """Whether the boxes around two sets of projections lie further apart than ``reach``."""
     gap = np.maximum(np.maximum(a.min(0) - b.max(0), b.min(0) - a.max(0)), 0)
@@ -89,27 +96,25 @@ def _sequences(classes: DataFrame, axes: np.ndarray, cosine: float) -> DataFrame
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch.column("vector").to_pylist()
-            grid = np.zeros((len(vectors), dimensions), np.int32)
-            for i, v in enumerate(vectors):
-                if len(v) == len(axes):
-                    grid[i] = np.floor(np.array(v) / np.linalg.norm(v) @ axes / width)
+            grid = np.zeros((batch.num_rows, dimensions), np.int32)
+            usual = batch.column("vector").value_lengths().to_numpy() == len(axes)
+            vectors = _unit(batch.column("vector").filter(pa.array(usual)), len(axes))
+            grid[usual] = np.floor(vectors @ axes / width)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, *[pa.array(g) for g in grid.T]], [*batch.schema.names, *place])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def block(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
             part = pa.Table.from_batches(rows).combine_chunks()
-            vectors = np.array(part.column("vector").to_pylist(), np.float64)
-            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-            first = (vectors[:, :len(axes)] @ axes)[:, 0] if vectors.shape[1] == len(axes) else [0.0]
-            key = part.column("key").to_numpy()
-            return pa.RecordBatch.from_arrays([
-                pa.array([int(key[0])]), pa.array([int(np.floor(np.min(first) / width))]),
-                pa.array([int(np.floor(np.max(first) / width))]), pa.array([vectors.shape[1]]),
-                pa.array([key.tobytes()]), pa.array([part.column("copies").to_numpy().tobytes()]),
-                pa.array([vectors.tobytes()])],
-                ["block", "low", "high", "length", "keys", "copies", "vectors"])
+            column = part.column("vector").combine_chunks()
+            vectors = _unit(column, len(column[0]))
+            places = vectors @ axes if vectors.shape[1] == len(axes) else np.zeros((1, dimensions))
+            key, least, most = part.column("key").to_numpy(), places.min(0), places.max(0)
+            return pa.RecordBatch.from_arrays([pa.array([value]) for value in (
+                int(key[0]), int(np.floor(least[0] / width)), int(np.floor(most[0] / width)),
+                least.tolist(), most.tolist(), vectors.shape[1], key.tobytes(),
+                part.column("copies").to_numpy().tobytes(), vectors.tobytes())],
+                ["block", "low", "high", "least", "most", "length", "keys", "copies", "vectors"])
 
         held, size, length = [], 0, None
         for batch in batches:
@@ -130,8 +135,26 @@ def _sequences(classes: DataFrame, axes: np.ndarray, cosine: float) -> DataFrame
                                 + ", ".join(f"{c} int" for c in place))
     order = [F.size("vector"), *map(F.col, place), F.col("key")]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        blocks, "block long, low long, high long, length long, keys binary, copies binary, "
-                "vectors binary")
+        blocks, "block long, low long, high long, least array<double>, most array<double>, length long, "
+                "keys binary, copies binary, vectors binary")
+
+
+def near_blocks(blocks: DataFrame, cosine: float) -> DataFrame:
+    """``block, other``: each pair of blocks whose boxes lie close enough to hold neighbours.
+
+    Only boxes are compared.  Each block comes first in about half of its pairs.
+    """
+    boxes = blocks.select("block", "length", "least", "most", F.explode(F.sequence("low", F.col("high") + 1)).alias("cell"))
+    others = boxes.toDF("other", "length", "other_least", "other_most", "cell")
+    apart = lambda least, most: F.zip_with(least, most, lambda a, b: a - b)
+    gaps = F.zip_with(apart("least", "other_most"), apart("other_least", "most"), lambda a, b: F.greatest(a, b, F.lit(0.0)))
+    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    pairs = (boxes.join(others, ["length", "cell"]).where((F.col("block") <= F.col("other"))
+                                                          & (distance <= max(2 - 2 * cosine, 0) + 1e-9))
+             .select("block", "other").distinct())
+    turned = F.xxhash64("block", "other") % 2 == 0
+    return pairs.select(F.when(turned, F.col("other")).otherwise(F.col("block")).alias("block"),
+                        F.when(turned, F.col("block")).otherwise(F.col("other")).alias("other"))
 
 
 def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -154,16 +177,10 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     axes = principal_directions(classes)
     blocks = stored(_sequences(classes, axes, cosine), "vector-sequences")
 
-    # sequences can only hold neighbours if their ranges of leading cells touch
-    touched = blocks.select("block", "length", F.explode(F.sequence("low", F.col("high") + 1))
-                            .alias("cell"))
-    own = blocks.select(F.col("block").alias("other"), "length",
-                        F.explode(F.sequence("low", F.col("high") + 1)).alias("cell"))
-    pairs = touched.join(own, ["length", "cell"]).where("block <= other").select(
-        "block", "other").distinct()
     side = lambda name, prefix: blocks.select(F.col("block").alias(name), *[
-        F.col(c).alias(prefix + c) for c in ("length", "keys", "copies", "vectors")])
-    work = pairs.join(side("block", "a_"), "block").join(side("other", "b_"), "other")
+        F.col(c).alias(prefix + c) for c in ("length", "keys", "copies", "vectors")]).hint("merge")
+    # a merge join leaves the pairs spread over tasks by ``other``
+    work = near_blocks(blocks, cosine).join(side("block", "a_"), "block").join(side("other", "b_"), "other")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,7 +214,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
                     pa.array(np.concatenate([n, np.zeros(pair.shape[1], np.int64)])),
                     pa.array(np.concatenate([key, pair[1]]))], ["a", "n", "b"])
 
-    found = checkpointed(work.repartition("block", "other").mapInArrow(compare, "a long, n long, b long"))
+    found = stable(work.mapInArrow(compare, "a long, n long, b long"))
     counts = found.groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n"))
     member = components(found.where("a != b").select("a", "b"))
     keys = (classes.select("key", "copies").join(counts, "key", "left")
@@ -205,8 +222,8 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
             .select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                     F.coalesce("component", "key").alias("component")))
     linked = rows.select("vec_id", "key").join(keys, "key", "left")
-    least = (linked.where("component is not null").groupBy("component")
-             .agg(F.min("vec_id").alias("least")))
+    least = stored(linked.where("component is not null").groupBy("component")
+                   .agg(F.min("vec_id").alias("least")), "least-vectors")
     own_id = F.coalesce("least", "vec_id")
     return linked.join(least, "component", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

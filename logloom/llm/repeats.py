@@ -95,7 +95,7 @@ def _compare_edges(documents: DataFrame, paths: DataFrame, size: int) -> DataFra
 
     compared = stored(documents.join(read, "source").select("source", "text", "paths").mapInArrow(
         edges, "edge long, source long, first int, copies long"), "repeated-edges")
-    again = compared.groupBy("edge").agg(F.sum("copies").alias("n")).where("n > 1").select("edge")
+    again = stored(compared.groupBy("edge").agg(F.sum("copies").alias("n")).where("n > 1").select("edge"), "edges-again")
     return (compared.where("copies = 1").join(again, "edge")
             .select("source", "first", F.lit(1).alias("edges")))
 
@@ -107,9 +107,10 @@ def repeated_spans(documents: DataFrame, size: int = WINDOW) -> DataFrame:
     says that the passages at words ``first`` to ``first + edges - 1`` do.
     """
     paths = stored(_paths(documents, size), "paths")
-    seeds = (paths.groupBy("seed")
-             .agg(F.count(F.lit(1)).alias("n"), (F.min("path") != F.max("path")).alias("branches"))
-             .where("n > 1").select("seed", "branches"))
+    # stored first, so that the join can split a seed that very many paths share
+    seeds = stored(paths.groupBy("seed")
+                   .agg(F.count(F.lit(1)).alias("n"), (F.min("path") != F.max("path")).alias("branches"))
+                   .where("n > 1").select("seed", "branches"), "seeds")
     shared = stored(paths.join(seeds, "seed"), "shared-paths")
     branching = shared.where("branches")
     different = stored(branching.groupBy("path").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logloom.session import scratch_path, work_dir
+from logloom.session import scratch_path
 
 
 def read_rows(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -17,24 +17,16 @@ def texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                             F.col(text_col).cast("string").alias("text"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder, with these Parquet options, and read it back.
 
     Later steps then start from files that outlive any executor.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Checkpoint into the shared folder and cut the lineage there."""
-    work_dir(df.sparkSession)
-    if not df.sparkSession.sparkContext.getCheckpointDir():
-        df.sparkSession.sparkContext.setCheckpointDir(work_dir(df.sparkSession))
-    return df.checkpoint(eager=True)
-
-
 def bucket_of(column: Column, modulus: int, remainder: int) -> Column:
     """Whether crc32 of a column's text leaves ``remainder``; false for null."""
     return F.coalesce(F.crc32(column.cast("string")) % modulus == remainder, F.lit(False))

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from logloom.llm import decontamination, near_texts, scoring
+from logloom.llm import decontamination, near_texts, near_vectors as near_vectors_module, scoring
 from logloom.llm.decontamination import contaminated_passages
 from logloom.llm.language import codewords, fit_languages, identify_languages
 from logloom.llm.near_texts import near_duplicates
@@ -289,6 +289,14 @@ def test_benchmark_blocks_are_stored_one_by_one(spark, monkeypatch):
     assert len(names) == sum(len(t) for _, t in items) // 300 + 1
 
 
+def test_bytes_words_and_rows_are_all_even(spark, data_root):
+    got = shard_documents(spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")), 40)
+    loads = np.array(got.groupBy("shard").agg(F.sum("size"), F.sum("tokens"), F.count("*")).collect(), float)[:, 1:]
+    assert len(loads) == 40
+    assert (np.abs(loads / loads.mean(0) - 1) < [0.002, 0.01, 0.01]).all()
+    assert got.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n")).where("n > 1").count() == 0
+
+
 def test_equal_texts_share_a_shard_unless_they_exceed_it(spark):
     pick = random.Random(13)
     words = [" ".join(pick.choices(WORDS, k=20)) + f" {g}" for g in range(60)]
@@ -322,6 +330,22 @@ def test_vector_links_match_all_pairs(spark):
     assert {tuple(r) for r in near_vectors(frame).collect()} == expected | {(i, 0, i, True) for i, _ in bad}
 
 
+def test_distant_blocks_of_vectors_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "SEQUENCE", 50)
+    random_ = np.random.default_rng(12)
+    centres = np.eye(16)[:12] * 3
+    cluster = np.repeat(np.arange(12), 150)
+    vectors = centres[cluster] + random_.normal(size=(len(cluster), 16)) * 0.05
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    pairs, near_blocks = [], near_vectors_module.near_blocks
+    monkeypatch.setattr(near_vectors_module, "near_blocks", lambda blocks, cosine: pairs.append(
+        (blocks.count(), near_blocks(blocks, cosine).count())) or near_blocks(blocks, cosine))
+    got = near_vectors(frame).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(149, 150 * k) for k in range(12)}
+    blocks, paired = pairs[0]
+    assert blocks >= 36 and paired < 0.4 * blocks * (blocks + 1) / 2
+
+
 def test_empty_tables_give_no_rows(spark, documents, scratch):
     none = documents.limit(0)
     write_token_store(none, vocabulary_path(), f"{scratch}/none")
