@@ -17,15 +17,7 @@ from logloom.llm.packing import pack
 from logloom.llm.personal_data import mask_personal_data
 from logloom.llm.rows import read_rows, stored
 from logloom.llm.tokens import vocabulary_path
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Whole rows with a number of their own; ids may be null or repeat.
-
-    They are stored, since another scan of the same files may number them otherwise.
-    """
-    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
-                  "corpus/numbered")
+from logloom.operators.joins import bounded_broadcast
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,20 +34,29 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    rows = _numbered(docs)
+    """Keep one document of each group of near duplicates.
+
+    Ids may be null or repeat, so whole rows get a number.  They are stored with it, since
+    another scan of the same files may number them otherwise.
+    """
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
+                  "corpus/numbered", compression="zstd")
     groups = grouped_rows(rows.select("row", F.col("document.doc_id").alias("id"), "document.text"),
                           SIMILARITY)
     return rows.join(groups.where("not kept").select("row"), "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    rows = _numbered(docs)
-    leaks = contaminated_passages(rows.select(F.col("row").alias("doc_id"), "document.text"),
-                                  read_rows(spark, sf_dir, "benchmark"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti") \
-        .select("document.*")
+    """Drop documents that hold a benchmark item.
+
+    Equal texts hold the same items, so texts are told apart by a hash.  The hashes of leaks are
+    sent to all tasks unless there are very many.
+    """
+    text = F.xxhash64(F.col("text"))
+    leaks = contaminated_passages(docs.select(text.alias("doc_id"), "text"), read_rows(spark, sf_dir, "benchmark"))
+    found = stored(leaks.select(F.col("doc_id").alias("leak")).distinct(), "corpus/leaks")
+    rows = docs.select(F.struct("*").alias("document"), text.alias("leak"))
+    return rows.join(bounded_broadcast(found), "leak", "left_anti").select("document.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
