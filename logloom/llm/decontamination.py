@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -56,13 +57,14 @@ def local_alignments(items: list[np.ndarray], passages: list[np.ndarray]
     return best, end
 
 
-def _rare_seeds(items: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rare_seeds(items: Words, shares: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, item and place of the seeds: triples whose words are unlikely to meet by
-    chance, or all triples of an item that has no such triple."""
+    chance, or all triples of an item that has no such triple.
+
+    ``shares`` gives each word's share of the whole benchmark by its hash."""
     at = window_starts(items, SEED)
     item = items.text_of()[at]
-    _, word, count = np.unique(items.hash, return_inverse=True, return_counts=True)
-    chance = np.log(count[word] / max(len(word), 1))
+    chance = np.log(shares.reindex(items.hash.view(np.int64)).to_numpy())
     chance = sum(chance[at + k] for k in range(SEED))
     rare = chance <= np.log(RARE)
     rare |= ~np.isin(item, item[rare])
@@ -115,22 +117,36 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame,
     items = texts(benchmark, "item_id").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
+    counts = stored(_word_counts(items), "benchmark-words")
+    total = counts.agg(F.sum("n")).first()[0] or 1
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
-        hits = _against(texts(documents), part.toArrow().combine_chunks(), similarity)
+        own = counts.join(_word_counts(part).select("hash"), "hash", "left_semi").toPandas()
+        shares = own.set_index("hash")["n"] / total
+        hits = _against(texts(documents), part.toArrow().combine_chunks(), shares, similarity)
         if blocks > 1:
             hits = stored(hits, "leaks")
         found = hits if found is None else found.union(hits)
     return found
 
 
-def _against(documents: DataFrame, items: pa.Table, similarity: float) -> DataFrame:
+def _word_counts(items: DataFrame) -> DataFrame:
+    """``hash, n`` of all words in benchmark items."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            value, n = np.unique(split_words(batch.column("text"), fold=True).hash, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    return items.select("text").mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _against(documents: DataFrame, items: pa.Table, shares: pd.Series, similarity: float) -> DataFrame:
     schema = "doc_id long, item_id long, similarity double, end_word long"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = split_words(items.column("text"), fold=True)
-        seeds = _rare_seeds(known)
+        seeds = _rare_seeds(known, shares)
         if not len(seeds[0]):
             return
         lengths = np.diff(known.first)

@@ -17,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from logloom.llm.rows import bucket_of, read_rows
+from logloom.llm.rows import bucket_of, read_rows, stored
 from logloom.llm.words import mix, slices, utf8
+from logloom.operators.joins import bounded_broadcast
 
 ROWS_PER_LANGUAGE = 1000  # up to 1,000, each task ranks and ships only its own candidates
 BUCKETS = 1 << 12
@@ -105,8 +106,12 @@ def fit_languages(documents: DataFrame, learn: F.Column | None = None,
     rows = documents.select("lang", "text", F.xxhash64("doc_id", "text").alias("key")).where(
         (learn if learn is not None else F.lit(True)) & F.col("lang").isNotNull()
         & F.col("text").isNotNull())
+    # a language's rows are ranked in one task, so all but a few times as many as needed are left
+    # out first, by the same order: those with the least keys stay
+    sizes = stored(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")), "languages")
+    part = (F.col("key") / F.lit(2.0 ** 64) + 0.5) * F.col("rows") <= 4 * rows_per_language
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = (rows.select("lang", "key").withColumn("place", place)
+    chosen = (rows.select("lang", "key").join(bounded_broadcast(sizes), "lang").where(part).withColumn("place", place)
               .where(F.col("place") <= rows_per_language).select("lang", "key").distinct())
     counted = (rows.join(F.broadcast(chosen), ["lang", "key"]).select("lang", "text")
                .mapInArrow(_language_counts, "lang string, bucket int, n double")
@@ -142,9 +147,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to ``text`` rows.
 
     Only the text counts.  A null text, one without any letter, and every text when
-    there is no model get ``und`` and score 0.  Repeated rows get equal answers.  The
-    result has the columns given, so their names may not include those three.
+    there is no model get ``und`` and score 0.  Repeated rows get equal answers.  Columns
+    given under those three names are replaced, and all others stay.
     """
+    documents = documents.drop("lang_pred", "score", "ambiguous")
     schema = documents.schema.fields
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

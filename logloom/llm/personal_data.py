@@ -9,7 +9,7 @@ maps back to the characters of the source.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -154,13 +154,15 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         steps.append(words)
     if not steps:
         return []
-    found = []
+    found, known = [], {kind: [(s, e) for k, s, e in plain if k == kind] for kind in KINDS}
     for kind, start, end in plain_spans(steps[-1].text):
         changed = False
         for step in reversed(steps):
             start, end, here = step.back(start, end)
             changed |= here
-        if changed and not any(k == kind and s < end and start < e for k, s, e in plain):
+        # the plain spans of a kind are in order, so the last one that begins before ``end`` decides
+        before = bisect_left(known[kind], (end,)) - 1
+        if changed and (before < 0 or known[kind][before][1] <= start):
             found.append((kind, start, end))
     return found
 

@@ -412,3 +412,13 @@ def test_stages_keep_the_same_rows_when_files_are_split_otherwise(spark, scratch
         spark.conf.unset(setting)
     assert 0 < len(kept[0]) < 1000
     assert all(Counter(rows) == Counter(kept[0]) for rows in kept)
+
+
+def test_leaks_do_not_depend_on_how_items_share_blocks(spark, data_root, monkeypatch):
+    base = os.path.join(data_root, "sf0.01")
+    docs, items = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "benchmark"))
+    found = []
+    for size in (decontamination.BLOCK_BYTES, 4000):
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", size)
+        found.append(Counter(map(tuple, contaminated_passages(docs, items).collect())))
+    assert found[0] and found[0] == found[1]
