@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     another scan of the same files may number them otherwise.
     """
     rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
-                  "corpus/numbered", compression="zstd")
+                  "corpus/numbered")
     groups = grouped_rows(rows.select("row", F.col("document.doc_id").alias("id"), "document.text"),
                           SIMILARITY)
     return rows.join(groups.where("not kept").select("row"), "row", "left_anti").select("document.*")
