@@ -83,8 +83,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the work folder for one run of a job."""
-    return f"{work_dir(spark)}/logloom/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path under the work folder for one run of a job.
+
+    All paths of an application lie in one folder, named by its id, so that it can be removed
+    once its results are no longer needed.
+    """
+    return f"{work_dir(spark)}/logloom/{spark.conf.get('spark.app.id', 'tables')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def stable(df: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ class _Session:
 
 
 def test_configured_folder_wins():
-    session = _Session("yarn", {"spark.checkpoint.dir": "hdfs://nn/ckpt/"})
+    session = _Session("yarn", {"spark.checkpoint.dir": "hdfs://nn/ckpt/", "spark.app.id": "app-7"})
     assert work_dir(session) == "hdfs://nn/ckpt"
-    assert scratch_path(session, "x").startswith("hdfs://nn/ckpt/logloom/x-")
+    assert scratch_path(session, "x").startswith("hdfs://nn/ckpt/logloom/app-7/x-")
 
 
 def test_cluster_without_folder_is_an_error():
