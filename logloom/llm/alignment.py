@@ -35,6 +35,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 STRETCH = 512
 SLICE_BYTES = 1 << 20
 MEMO_ENTRIES = 250_000
+MEMO_TOKENS = 2_000_000
 # both tokenizers start a new token at a blank that follows one of these characters
 _CUT = re.compile("(?<=[!-~À-߿]) (?!\\Z)")
 
@@ -100,7 +101,7 @@ class TokenizerPair:
         A text has no tokens if it is null or empty, or if the bytes of either tokenizer's
         tokens differ from its own.
         """
-        if len(self.slot) > MEMO_ENTRIES:
+        if len(self.slot) > MEMO_ENTRIES or len(self.a.ids) + len(self.b.ids) > MEMO_TOKENS:
             self._forget()
         pieces, ends = [], np.zeros(len(rows), np.int64)
         for i, text in enumerate(rows):

@@ -81,6 +81,13 @@ def test_remembered_pieces_encode_like_whole_texts(rows):
         assert got == (whole if text and faithful else ([], []))
 
 
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    texts = [t for t in TEXTS if t and len(t) < 100]
+    expected = [[x.tolist() for side in PAIR.encode([t]) for x in side] for t in texts]
+    monkeypatch.setattr("logloom.llm.alignment.MEMO_TOKENS", 8)
+    assert [[x.tolist() for side in PAIR.encode([t]) for x in side] for t in texts * 2] == expected * 2
+
+
 def test_documents_of_a_table_have_hashed_groups(spark, data_root):
     rows = document_token_alignment(spark, os.path.join(data_root, "odd")).collect()
     assert rows and all(len(r.groups_sha256) == (64 if r.n_a else 0) for r in rows)
