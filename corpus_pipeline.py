@@ -37,13 +37,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one document of each group of near duplicates.
 
     Ids may be null or repeat, so whole rows get a number.  They are stored with it, since
-    another scan of the same files may number them otherwise.
+    another scan of the same files may number them otherwise.  The numbers of the others are sent
+    to all tasks unless there are very many.
     """
     rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")),
                   "corpus/numbered")
     groups = grouped_rows(rows.select("row", F.col("document.doc_id").alias("id"), "document.text"),
                           SIMILARITY)
-    return rows.join(groups.where("not kept").select("row"), "row", "left_anti").select("document.*")
+    gone = stored(groups.where("not kept").select("row"), "corpus/near-copies")
+    return rows.join(bounded_broadcast(gone), "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
