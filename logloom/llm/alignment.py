@@ -34,6 +34,7 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 STRETCH = 512
 SLICE_BYTES = 1 << 20
+BLOCKS_PER_FILE = 16
 MEMO_ENTRIES = 250_000
 MEMO_TOKENS = 2_000_000
 # both tokenizers start a new token at a blank that follows one of these characters
@@ -239,32 +240,28 @@ def align_tokenizers(documents: DataFrame, byte_vocabulary: str, piece_model: st
     empty texts, and those whose bytes a tokenizer does not keep, have no tokens.  Repeated rows
     count each; an empty table gives no rows; other columns are ignored.
     """
-    blocks = stored(_blocks(texts(documents), byte_vocabulary, piece_model, shown), "token-blocks")
+    blocks = stored(_blocks(texts(documents), byte_vocabulary, piece_model, shown), "token-blocks", BLOCKS_PER_FILE)
     second = SentencePieceProcessor(model_file=piece_model).get_piece_size()
     held = blocks.select("block", F.inline(F.arrays_zip("pair", "documents")))
     counts = held.groupBy("pair").agg(F.sum("documents").alias("n"))
     # an id has at most as many partners as the other vocabulary has ids
     partners = Window.partitionBy(F.floor(F.col("pair") / second))
     counts = stored(counts.withColumn("best", F.col("n") == F.max("n").over(partners)), "token-pairs")
-    known = held.join(counts, "pair").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("pair", "n", "best"))).alias("known"))
+    # grouped by sorting, so that a task holds the pairs of one block at a time
+    known = held.join(counts, "pair").select(F.col("block").alias("of"), "pair", "n", "best").groupBy("of")
     names = ["doc_id", *_PER_DOCUMENT, "n_best", "count_sum", "groups"]
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                get = lambda c: batch.column(c)[i].values
-                n, best = (np.zeros(0, np.int64) if get(c) is None else get(c).to_numpy(zero_copy_only=False)
-                           for c in ("n", "best"))
-                held, times = get("held").to_numpy(), get("times").to_numpy().astype(np.int64)
-                ends = np.append(0, np.cumsum(get("distinct").to_numpy()))
-                sums = [np.diff(np.append(0, np.cumsum(times * v[held]))[ends]) for v in (best, n)]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(get, names[:5]), *map(pa.array, sums), get("groups")], names)
-
-    return (blocks.drop("pair", "documents").join(known, "block", "left")
-            .select("*", F.col("known.n").alias("n"), F.col("known.best").alias("best")).drop("known")
-            .mapInArrow(finish, ", ".join(f"{c} long" for c in names[:-1]) + ", groups string"))
+    def finish(block: pa.Table, known: pa.Table) -> pa.Table:
+        get = lambda c: block.column(c).combine_chunks().values
+        order = np.argsort(known.column("pair").to_numpy())
+        n, best = (known.column(c).to_numpy()[order].astype(np.int64) for c in ("n", "best"))
+        held, times = get("held").to_numpy(), get("times").to_numpy().astype(np.int64)
+        ends = np.append(0, np.cumsum(get("distinct").to_numpy()))
+        sums = [np.diff(np.append(0, np.cumsum(times * v[held]))[ends]) for v in (best, n)]
+        return pa.table([*map(get, names[:5]), *map(pa.array, sums), get("groups")], names)
+
+    return blocks.drop("pair", "documents").groupBy("block").cogroup(known).applyInArrow(
+        finish, ", ".join(f"{c} long" for c in names[:-1]) + ", groups string")
 
 
 def sha256_or_empty(written: memoryview) -> str:

@@ -17,13 +17,15 @@ def texts(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                             F.col(text_col).cast("string").alias("text"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int | None = None) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
-    Later steps then start from files that outlive any executor.
+    Later steps then start from files that outlive any executor.  A reader holds up to 4,096 rows
+    of a file at once, so very large rows need a limit of ``rows_per_file``.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from logloom.llm import alignment
 from logloom.llm.alignment import (
     BYTE_VOCABULARY, PIECE_MODEL, TokenizerPair, align_tokenizers, document_token_alignment,
 )
@@ -66,6 +67,18 @@ def test_an_empty_table_gives_no_rows(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *PATHS).collect() == []
 
 
+def test_stored_files_hold_few_blocks_each(spark, monkeypatch):
+    kept, stored = {}, alignment.stored
+    monkeypatch.setattr(alignment, "SLICE_BYTES", 1)
+    monkeypatch.setattr(alignment, "BLOCKS_PER_FILE", 2)
+    monkeypatch.setattr(alignment, "stored", lambda df, name, *more: kept.setdefault(name, stored(df, name, *more)))
+    rows = [(i, f"text {i}") for i in range(7)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert Counter(map(tuple, align_tokenizers(table, *PATHS).collect())) == expected_rows(rows)
+    files = kept["token-blocks"].groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [1, 2, 2, 2]
+
+
 PAIR = TokenizerPair(*PATHS)
 
 
