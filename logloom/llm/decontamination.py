@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logloom.llm.rows import read_rows, stored, texts
 from logloom.llm.words import Words, hash_ranges, slices, split_words, window_starts
+from logloom.session import stable
 
 SEED = 3
 RARE = 1e-6
@@ -117,7 +118,7 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame,
     items = texts(benchmark, "item_id").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    counts = stored(_word_counts(items), "benchmark-words")
+    counts = stable(_word_counts(items))
     total = counts.agg(F.sum("n")).first()[0] or 1
     found = None
     for block in range(blocks):
