@@ -15,7 +15,7 @@ from logloom.llm.language import fit_languages, identify_languages
 from logloom.llm.near_texts import SIMILARITY, grouped_rows
 from logloom.llm.packing import pack
 from logloom.llm.personal_data import mask_personal_data
-from logloom.llm.rows import read_rows, stored
+from logloom.llm.rows import beside_text, read_rows, stored
 from logloom.llm.tokens import vocabulary_path
 from logloom.operators.joins import bounded_broadcast
 
@@ -25,12 +25,11 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Without any labelled text to learn languages from, only those without letters go.
     """
-    rows = docs.select(F.struct("*").alias("document"), F.col("text"))
     model = fit_languages(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify_languages(rows, model).where("lang_pred != 'und' and not ambiguous") \
-        .select("document.*")
+    return identify_languages(beside_text(docs), model).where("lang_pred != 'und' and not ambiguous") \
+        .select(*[F.col("text" if c == "text" else f"document.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from logloom.llm.rows import read_rows, texts
+from logloom.llm.rows import beside_text, read_rows, texts
 from logloom.llm.words import slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -218,18 +219,19 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     ``n_chars``, where there is such a column, is the new length of each text that
     changed.  Null texts stay null.
     """
-    rows = documents.select(F.struct("*").alias("document"), "text")
+    rows = beside_text(documents)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            new = [t and masked(t) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("document"), pa.array(new, pa.string())],
-                                             ["document", "text"])
-
-    new, old = F.col("text"), F.col("document.text")
-    changed = {"text": new, "n_chars": F.when(new.eqNullSafe(old), F.col("document.n_chars"))
-               .otherwise(F.char_length(new)) if "n_chars" in documents.columns else None}
-    return rows.mapInArrow(mask, rows.schema).select(*[
+            old = batch.column("text").to_pylist()
+            new = [t and masked(t) for t in old]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("document"), pa.array(new, pa.string()), pa.array([a != b for a, b in zip(old, new)])],
+                ["document", "text", "masked"])
+
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("masked"), F.char_length("text"))
+               .otherwise(F.col("document.n_chars")) if "n_chars" in documents.columns else None}
+    return rows.mapInArrow(mask, StructType([*rows.schema, StructField("masked", BooleanType())])).select(*[
         changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])
 
 

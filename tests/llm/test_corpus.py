@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from logloom.llm import decontamination, near_texts, near_vectors as near_vectors_module, scoring
 from logloom.llm.decontamination import contaminated_passages
 from logloom.llm.language import codewords, fit_languages, identify_languages
@@ -141,6 +142,18 @@ def test_ordinary_prose_is_left_alone(documents):
     assert Counter(map(tuple, mask_personal_data(documents).collect())) == Counter(map(tuple, documents.collect()))
 
 
+def test_python_gets_each_text_once(spark, monkeypatch):
+    # the address is made up for this test
+    docs = spark.createDataFrame([(1, "write to a@example.org", 99, "en"), (2, "no address", 99, "en"), (3, None, 99, "en")],
+                                 "doc_id long, text string, n_chars int, lang string")
+    sent, run = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, *a, **k: sent.append(df.schema.simpleString()) or run(df, *a, **k))
+    assert [tuple(r) for r in mask_personal_data(docs).orderBy("doc_id").collect()] == [
+        (1, "write to [email]", 16, "en"), (2, "no address", 99, "en"), (3, None, 99, "en")]
+    assert corpus_pipeline.keep_known_language(spark, docs, "").columns == docs.columns
+    assert len(sent) > 1 and all(s.count("text:string") <= 1 for s in sent)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
